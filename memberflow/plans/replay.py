@@ -109,24 +109,26 @@ def first_valid_per_email(checked: DataFrame) -> DataFrame:
                     F.col("first.name_trim").alias("name_trim"), "valid_requests"))
 
 
-def accepted_registrations(checked: DataFrame, taken_emails: DataFrame) -> DataFrame:
+def accepted_registrations(checked: DataFrame, taken_emails: DataFrame, namespace: str = "member:") -> DataFrame:
     """The sign-ups that create members: first valid per email not already taken.
 
-    Returns ``seq, ts, email_norm, name_trim, member_id``.
+    Returns ``seq, ts, email_norm, name_trim, member_id``; the id is derived
+    from ``seq`` within ``namespace``.
     """
     firsts = first_valid_per_email(checked)
     winners = firsts.join(taken_emails.select("email_norm"), "email_norm", "left_anti")
-    return winners.select("seq", "ts", "email_norm", "name_trim", member_id_for_seq(F.col("seq")).alias("member_id"))
+    return winners.select("seq", "ts", "email_norm", "name_trim",
+                          member_id_for_seq(F.col("seq"), namespace).alias("member_id"))
 
 
 def judge_registrations(checked: DataFrame, accepted: DataFrame) -> DataFrame:
     """Outcome per sign-up: its field error, EMAIL_TAKEN, or accepted."""
-    flags = accepted.select("seq", F.lit(True).alias("accepted"))
+    flags = accepted.select("seq", F.col("member_id").alias("_new_id"))
     judged = checked.join(flags, "seq", "left")
-    error_code = F.coalesce(F.col("field_error"), F.when(F.col("accepted").isNull(), F.lit("EMAIL_TAKEN")))
+    error_code = F.coalesce(F.col("field_error"), F.when(F.col("_new_id").isNull(), F.lit("EMAIL_TAKEN")))
     return judged.select(
         "seq", "ts", "email_norm", "name_trim",
-        F.when(error_code.isNull(), member_id_for_seq(F.col("seq"))).alias("member_id"),
+        F.when(error_code.isNull(), F.col("_new_id")).alias("member_id"),
         error_code.alias("error_code"),
     )
 
