@@ -27,13 +27,17 @@ UNKNOWN_ROUTE_STATUS = 404
 
 
 def api_ledger(requests: DataFrame, store: DataFrame, codes: Sequence[str] = GOAL_CODES) -> DataFrame:
-    """Judge every request of a distinct-by-seq API log.
+    """Judge every request of a distinct-by-seq API log against a stored member table.
 
-    Returns the replay ledger columns plus ``route``; get and unknown-route
-    rows carry command 'get' / 'unknown'.
+    Returns the replay ledger columns; get and unknown-route rows carry
+    command 'get' / 'unknown'.
     """
+    return api_ledger_from_keys(requests, R.stored_member_keys(store), codes)
+
+
+def api_ledger_from_keys(requests: DataFrame, keys: DataFrame, codes: Sequence[str] = GOAL_CODES) -> DataFrame:
+    """Judge every request of a distinct-by-seq API log against member keys."""
     r = routed(requests)
-    keys = R.stored_member_keys(store)
 
     regs = r.filter(F.col("route") == "register")
     email, name, body_error = signup_body_fields(F.col("body"))

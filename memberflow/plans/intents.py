@@ -38,17 +38,23 @@ def intent_onboarding_error(goals: Column, dob_text: Column, ts: Column,
 
 def intent_tasks(messages: DataFrame, store: DataFrame, codes: Sequence[str] = GOAL_CODES,
                  namespace: str = "member:") -> DataFrame:
-    """One row per distinct intent message with the task's result.
+    """One row per distinct intent message with the task's result, against a stored member table.
 
     Columns: ``seq, ts, state, member_id, member_status, error_code,
     email_norm, name_trim, goals, date_of_birth, missing_info, body,
     register_error``; ``goals`` and ``date_of_birth`` are set only when the
     member was onboarded.
     """
+    return intent_tasks_from_keys(messages, R.stored_member_keys(store), codes, namespace)
+
+
+def intent_tasks_from_keys(messages: DataFrame, keys: DataFrame, codes: Sequence[str] = GOAL_CODES,
+                           namespace: str = "member:") -> DataFrame:
+    """Intent tasks judged against member keys (``id, email_norm, stored_onboarded``)."""
     parsed = parse_intent_messages(messages)
     checked = R.check_signups(parsed.select("seq", "ts", "email", "full_name", "error_code"),
                               pre_error=F.col("error_code"))
-    accepted = R.accepted_registrations(checked, R.stored_member_keys(store), namespace)
+    accepted = R.accepted_registrations(checked, keys, namespace)
     registered = R.judge_registrations(checked, accepted)
     j = registered.select("seq", "member_id", F.col("error_code").alias("register_error"),
                           "email_norm", "name_trim").join(parsed, "seq")

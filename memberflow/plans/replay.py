@@ -278,9 +278,18 @@ def replay_ledger(signups: DataFrame, onboards: DataFrame, store: DataFrame,
 
     Inputs must already be distinct by ``seq``.
     """
-    keys = stored_member_keys(store)
+    return ledger_from_keys(signups, onboards, stored_member_keys(store), codes)
+
+
+def ledger_from_keys(signups: DataFrame, onboards: DataFrame, keys: DataFrame,
+                     codes: Sequence[str] = GOAL_CODES, namespace: str = "member:") -> DataFrame:
+    """The command ledger against members given as keys (``id, email_norm, stored_onboarded``).
+
+    ``keys`` is the member state before the first command: the stored table,
+    or the state a previous batch left.
+    """
     checked_reg = check_signups(signups)
-    accepted_reg = accepted_registrations(checked_reg, keys)
+    accepted_reg = accepted_registrations(checked_reg, keys, namespace)
     reg = register_ledger(judge_registrations(checked_reg, accepted_reg))
 
     checked_onb = check_onboardings(onboards, codes)
