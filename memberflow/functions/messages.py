@@ -53,7 +53,8 @@ def rejection_detail(error_code: Column, email_norm: Column | None = None, raw_m
         .when(error_code == "GOALS_EMPTY", F.lit("Onboarding requires at least one wellness goal"))
         .when(error_code == "DOB_NOT_PAST", F.lit("Date of birth must be in the past"))
         .when(error_code == "GOAL_UNKNOWN", F.lit(f"Goals must be among {goal_list}"))
-        .when(error_code == "ID_INVALID", F.format_string("Member id '%s' is not a valid UUID", raw_member_id))
+        .when(error_code == "ID_INVALID", F.format_string("Member id '%s' is not a valid UUID",
+                                                          F.coalesce(raw_member_id, F.lit(""))))
         .when(error_code == "BODY_MALFORMED", F.lit("Request body is malformed"))
         .when(error_code == "FIELD_REQUIRED", F.lit("A required field is missing"))
     )
