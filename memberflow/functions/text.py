@@ -1,7 +1,9 @@
 """Text primitives with exact character sets.
 
-Spark's own ``trim`` strips only spaces and ``\\s`` in Java regex is ASCII
-only, so the sets below are spelled out.
+Spark's one-argument ``trim`` strips only spaces and ``\\s`` in Java regex is
+ASCII only, so the sets below are spelled out.  Trimming and blank tests use
+``btrim`` with an explicit character set, a native string operation, rather
+than a regular expression per row.
 """
 
 from __future__ import annotations
@@ -9,39 +11,40 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+
+def _chars(*spans: tuple[int, int]) -> str:
+    return "".join(chr(c) for lo, hi in spans for c in range(lo, hi + 1))
+
+
 #: Characters removed from both ends when a value is trimmed: U+0000 to U+0020.
-TRIM_CLASS = r"[\x{0}-\x{20}]"
+TRIM_CHARS = _chars((0x00, 0x20))
 
 #: Characters that make a value blank when it holds nothing else: U+0009 to
 #: U+000D, U+001C to U+001F, U+0020, U+1680, U+2000 to U+2006, U+2008 to U+200A,
 #: U+2028, U+2029, U+205F and U+3000 (no-break spaces do not count).
-BLANK_CLASS = (r"[\x{9}-\x{D}\x{1C}-\x{20}\x{1680}\x{2000}-\x{2006}\x{2008}-\x{200A}"
-               r"\x{2028}\x{2029}\x{205F}\x{3000}]")
+BLANK_CHARS = _chars((0x09, 0x0D), (0x1C, 0x20), (0x1680, 0x1680), (0x2000, 0x2006), (0x2008, 0x200A),
+                     (0x2028, 0x2029), (0x205F, 0x205F), (0x3000, 0x3000))
 
 #: Characters stripped from chat text: Unicode whitespace as ``str.strip``
 #: understands it (U+0009 to U+000D, U+001C to U+0020, U+0085, U+00A0, U+1680,
 #: U+2000 to U+200A, U+2028, U+2029, U+202F, U+205F, U+3000).
-STRIP_CLASS = (r"[\x{9}-\x{D}\x{1C}-\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
-               r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]")
-
-
-def _strip_ends(c: Column, char_class: str) -> Column:
-    return F.regexp_replace(c, rf"\A{char_class}+|{char_class}+\z", "")
+STRIP_CHARS = _chars((0x09, 0x0D), (0x1C, 0x20), (0x85, 0x85), (0xA0, 0xA0), (0x1680, 0x1680), (0x2000, 0x200A),
+                     (0x2028, 0x2029), (0x202F, 0x202F), (0x205F, 0x205F), (0x3000, 0x3000))
 
 
 def java_trim(c: Column) -> Column:
     """Remove U+0000 to U+0020 from both ends; null stays null."""
-    return _strip_ends(c, TRIM_CLASS)
+    return F.btrim(c, F.lit(TRIM_CHARS))
 
 
 def python_strip(c: Column) -> Column:
     """Remove Unicode whitespace from both ends; null stays null."""
-    return _strip_ends(c, STRIP_CLASS)
+    return F.btrim(c, F.lit(STRIP_CHARS))
 
 
 def is_blank(c: Column) -> Column:
     """True when the value is null, empty or only whitespace (never null)."""
-    return c.isNull() | c.rlike(rf"\A{BLANK_CLASS}*\z")
+    return c.isNull() | (F.btrim(c, F.lit(BLANK_CHARS)) == "")
 
 
 def utf16_units(c: Column) -> Column:

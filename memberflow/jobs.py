@@ -21,6 +21,7 @@ from memberflow.functions.messages import outcome_status, rejection_detail
 from memberflow.functions.text import utf16_units
 from memberflow.operators import audit, conversations, sketches, upsert, views
 from memberflow.plans import api, chat, intents, replay
+from memberflow.plans.reuse import Reuse
 from memberflow.session import new_work_dir
 from memberflow.sources import events as event_log
 from memberflow.sources import store as S
@@ -182,7 +183,9 @@ def run_replay(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str,
     """
     signups, onboards, store = replay_tables(spark, tables_dir)
     codes = goal_codes(spark, tables_dir)
-    replay.replay_ledger(signups, onboards, store, codes).write.mode("overwrite").parquet(f"{out_dir}/ledger")
+    with Reuse() as reuse:
+        ledger = replay.replay_ledger(signups, onboards, store, codes, reuse=reuse)
+        ledger.write.mode("overwrite").parquet(f"{out_dir}/ledger")
     ledger = spark.read.parquet(f"{out_dir}/ledger")
     replay.outcomes_from_ledger(ledger).write.mode("overwrite").parquet(f"{out_dir}/outcomes")
     event_log.write_events(replay.events_from_ledger(ledger), f"{out_dir}/events", batch_id=0)

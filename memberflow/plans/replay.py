@@ -22,7 +22,7 @@ projections and one join with the stored table.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +32,7 @@ from memberflow.functions.members import (
     member_id_for_seq, name_error, normalise_email, trim_name, utc_date,
 )
 from memberflow.functions.messages import outcome_status, rejection_detail
+from memberflow.plans.reuse import no_reuse
 from memberflow.schemas import GOAL_CODES, MEMBER_COLUMNS, MEMBER_ONBOARDED, MEMBER_REGISTERED
 from memberflow.sources.tables import with_null_safe_key
 
@@ -98,27 +99,25 @@ def stored_member_keys(store: DataFrame) -> DataFrame:
 def first_valid_per_email(checked: DataFrame) -> DataFrame:
     """Per normalised email, the earliest sign-up passing the field checks.
 
-    Invalid requests are removed before ranking.  A grouped ``min`` over a
-    struct led by ``seq`` is partially aggregated on the map side, so an email
-    repeated millions of times never gathers in one task.
+    Invalid requests are removed before ranking.  A grouped ``min(seq)`` is a
+    hash aggregate with map-side partial aggregation, so an email repeated
+    millions of times never gathers in one task.  Returns ``email_norm, seq,
+    valid_requests``.
     """
     valid = checked.filter(F.col("field_error").isNull())
     return (valid.groupBy("email_norm")
-            .agg(F.min(F.struct("seq", "ts", "name_trim")).alias("first"), F.count("*").alias("valid_requests"))
-            .select("email_norm", F.col("first.seq").alias("seq"), F.col("first.ts").alias("ts"),
-                    F.col("first.name_trim").alias("name_trim"), "valid_requests"))
+            .agg(F.min("seq").alias("seq"), F.count("*").alias("valid_requests")))
 
 
 def accepted_registrations(checked: DataFrame, taken_emails: DataFrame, namespace: str = "member:") -> DataFrame:
     """The sign-ups that create members: first valid per email not already taken.
 
-    Returns ``seq, ts, email_norm, name_trim, member_id``; the id is derived
-    from ``seq`` within ``namespace``.
+    Returns ``seq, email_norm, member_id``; the id is derived from ``seq``
+    within ``namespace``.
     """
     firsts = first_valid_per_email(checked)
     winners = firsts.join(taken_emails.select("email_norm"), "email_norm", "left_anti")
-    return winners.select("seq", "ts", "email_norm", "name_trim",
-                          member_id_for_seq(F.col("seq"), namespace).alias("member_id"))
+    return winners.select("seq", "email_norm", member_id_for_seq(F.col("seq"), namespace).alias("member_id"))
 
 
 def judge_registrations(checked: DataFrame, accepted: DataFrame) -> DataFrame:
@@ -211,23 +210,18 @@ def onboarding_pre_winner_error(resolved: DataFrame) -> Column:
 def first_valid_per_member(resolved: DataFrame) -> DataFrame:
     """Per member, the earliest request passing every check but the once-only rule.
 
-    Returns ``member_id_canon, seq, ts, goals_clean, date_of_birth,
-    valid_requests, stored_onboarded``; partial aggregation keeps a hot
-    member cheap.
+    Returns ``member_id_canon, seq, valid_requests, stored_onboarded``; a
+    hash aggregate with partial aggregation keeps a hot member cheap.
     """
     valid = resolved.filter(onboarding_pre_winner_error(resolved).isNull())
     return (valid.groupBy("member_id_canon")
-            .agg(F.min(F.struct("seq", "ts", "goals_clean", "date_of_birth")).alias("first"),
-                 F.count("*").alias("valid_requests"), F.max("stored_onboarded").alias("stored_onboarded"))
-            .select("member_id_canon", F.col("first.seq").alias("seq"), F.col("first.ts").alias("ts"),
-                    F.col("first.goals_clean").alias("goals_clean"),
-                    F.col("first.date_of_birth").alias("date_of_birth"), "valid_requests", "stored_onboarded"))
+            .agg(F.min("seq").alias("seq"), F.count("*").alias("valid_requests"),
+                 F.max("stored_onboarded").alias("stored_onboarded")))
 
 
 def accepted_onboardings(resolved: DataFrame) -> DataFrame:
-    """Onboardings that change a member: first valid per member not stored as onboarded."""
-    return first_valid_per_member(resolved).filter(~F.col("stored_onboarded")).drop("stored_onboarded",
-                                                                                     "valid_requests")
+    """Onboardings that change a member: first valid per member not stored as onboarded (``seq``)."""
+    return first_valid_per_member(resolved).filter(~F.col("stored_onboarded")).select("seq")
 
 
 def judge_onboardings(resolved: DataFrame, accepted: DataFrame) -> DataFrame:
@@ -273,27 +267,30 @@ def onboard_batch(onboards: DataFrame, store: DataFrame, codes: Sequence[str] =
 
 
 def replay_ledger(signups: DataFrame, onboards: DataFrame, store: DataFrame,
-                  codes: Sequence[str] = GOAL_CODES) -> DataFrame:
+                  codes: Sequence[str] = GOAL_CODES, reuse: Callable[[DataFrame], DataFrame] = no_reuse) -> DataFrame:
     """The command ledger of replaying sign-ups and onboardings in seq order.
 
     Inputs must already be distinct by ``seq``.
     """
-    return ledger_from_keys(signups, onboards, stored_member_keys(store), codes)
+    return ledger_from_keys(signups, onboards, stored_member_keys(store), codes, reuse=reuse)
 
 
 def ledger_from_keys(signups: DataFrame, onboards: DataFrame, keys: DataFrame,
-                     codes: Sequence[str] = GOAL_CODES, namespace: str = "member:") -> DataFrame:
+                     codes: Sequence[str] = GOAL_CODES, namespace: str = "member:",
+                     reuse: Callable[[DataFrame], DataFrame] = no_reuse) -> DataFrame:
     """The command ledger against members given as keys (``id, email_norm, stored_onboarded``).
 
     ``keys`` is the member state before the first command: the stored table,
-    or the state a previous batch left.
+    or the state a previous batch left.  ``reuse`` is applied to the
+    intermediates read by more than one branch (see
+    :class:`memberflow.plans.reuse.Reuse`).
     """
-    checked_reg = check_signups(signups)
-    accepted_reg = accepted_registrations(checked_reg, keys, namespace)
+    checked_reg = reuse(check_signups(signups))
+    accepted_reg = reuse(accepted_registrations(checked_reg, keys, namespace))
     reg = register_ledger(judge_registrations(checked_reg, accepted_reg))
 
     checked_onb = check_onboardings(onboards, codes)
-    resolved = resolve_targets(checked_onb, member_targets(keys, accepted_reg))
+    resolved = reuse(resolve_targets(checked_onb, member_targets(keys, accepted_reg)))
     onb = onboard_ledger(judge_onboardings(resolved, accepted_onboardings(resolved)))
     return reg.unionByName(onb)
 

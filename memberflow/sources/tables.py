@@ -25,11 +25,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def distinct_commands(df: DataFrame, key: str | list[str] = "seq") -> DataFrame:
     """Collapse redelivered copies: rows equal in ``key`` are one command.
 
-    Copies are equal in every column, so keeping any one row per key is exact.
-    This is one hash shuffle on the key; later joins on ``seq`` reuse it.
+    Copies are equal in every column, so a distinct over whole rows is exact.
+    The rows are hash-partitioned by ``key`` first; that partitioning already
+    clusters equal rows, so the distinct is a hash aggregate with no second
+    shuffle, and later joins on the key can reuse it.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    return df.dropDuplicates(keys)
+    return df.repartition(*keys).distinct()
 
 
 def read_commands(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
