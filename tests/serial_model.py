@@ -169,21 +169,169 @@ def replay(signups, onboards, stored):
     return out, svc
 
 
-def parse_json_or_none(body):
-    """The decoded body, or None when it is not strict JSON (duplicate keys rejected)."""
+# ---------------------------------------------------------------------------
+# JSON request bodies and intents, decoded with the standard library
+
+class _Raw(str):
+    """A number kept as its JSON text."""
+
+
+def strict_json(body):
+    """``(True, value)`` for strict JSON (no NaN, no duplicate keys), else ``(False, None)``."""
     if body is None:
-        return None
+        return False, None
 
-    def no_dupes(pairs):
-        keys = [k for k, _ in pairs]
+    def pairs(items):
+        keys = [k for k, _ in items]
         if len(keys) != len(set(keys)):
             raise ValueError("duplicate key")
-        return dict(pairs)
+        return dict(items)
 
-    def bad_const(_):
-        raise ValueError("non-standard constant")
+    def bad(_):
+        raise ValueError("constant")
 
     try:
-        return ("ok", json.loads(body, object_pairs_hook=no_dupes, parse_constant=bad_const))
+        return True, json.loads(body, object_pairs_hook=pairs, parse_constant=bad,
+                                parse_int=_Raw, parse_float=_Raw)
     except (ValueError, RecursionError):
+        return False, None
+
+
+def as_text(v):
+    """A string decoded, a number as its text, a boolean as true/false, containers as compact JSON."""
+    if v is None:
+        return None
+    if isinstance(v, bool):
+        return "true" if v else "false"
+    if isinstance(v, _Raw):
+        return str(v)
+    if isinstance(v, str):
+        return v
+    return json.dumps(v, separators=(",", ":"), ensure_ascii=False)
+
+
+def is_number(v):
+    return isinstance(v, _Raw)
+
+
+def signup_body(body):
+    """(email, full_name, error_code) of a registration body."""
+    ok, v = strict_json(body)
+    if not ok or not isinstance(v, dict) or isinstance(v.get("email"), (list, dict)) or \
+            isinstance(v.get("fullName"), (list, dict)):
+        return None, None, "BODY_MALFORMED"
+    email, name = as_text(v.get("email")), as_text(v.get("fullName"))
+    if blank(email) or blank(name):
+        return email, name, "FIELD_REQUIRED"
+    return email, name, None
+
+
+def iso_date(text):
+    if not isinstance(text, str) or not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", text):
         return None
+    try:
+        return dt.date.fromisoformat(text)
+    except ValueError:
+        return None
+
+
+def onboarding_body(body):
+    """(goals, date_of_birth, error_code) of an onboarding body."""
+    ok, v = strict_json(body)
+    if not ok or not isinstance(v, dict):
+        return None, None, "BODY_MALFORMED"
+    goals = v.get("goals")
+    dob = v.get("dateOfBirth", None)
+    if goals is not None and not isinstance(goals, list):
+        return None, None, "BODY_MALFORMED"
+    if isinstance(goals, list) and any(g is not None and (not isinstance(g, str) or is_number(g)) for g in goals):
+        return None, None, "BODY_MALFORMED"
+    dob_date = None
+    if dob is not None and not (isinstance(dob, str) and not is_number(dob) and dob == ""):
+        if not isinstance(dob, str) or is_number(dob) or iso_date(dob) is None:
+            return None, None, "BODY_MALFORMED"
+        dob_date = iso_date(dob)
+    if isinstance(goals, list) and any(g is None or g not in GOALS for g in goals):
+        return None, dob_date, "GOAL_UNKNOWN"
+    if not goals:
+        return None, dob_date, "FIELD_REQUIRED"
+    return [g for g in GOALS if g in goals], dob_date, None
+
+
+def falsy(v):
+    if v is None or v is False:
+        return True
+    if isinstance(v, _Raw):
+        return float(v) == 0.0
+    if isinstance(v, (str, list, dict)) and len(v) == 0:
+        return True
+    return False
+
+
+def intent(body):
+    """Parsed intent: dict with full_name, email, goals, date_of_birth, missing_info, error_code."""
+    ok, v = strict_json(body)
+    if not ok or not isinstance(v, dict) or (v.get("goals") is not None and not isinstance(v.get("goals"), list)):
+        return {"full_name": None, "email": None, "goals": None, "date_of_birth": None, "missing_info": [],
+                "error_code": "INTENT_MALFORMED"}
+    missing = [f for f in ("full_name", "email", "goals") if falsy(v.get(f))]
+    goals = [as_text(g) for g in (v.get("goals") or [])]
+    return {"full_name": as_text(v.get("full_name")), "email": as_text(v.get("email")), "goals": goals,
+            "date_of_birth": as_text(v.get("date_of_birth")), "missing_info": missing,
+            "error_code": "INTENT_INCOMPLETE" if missing else None}
+
+
+ONBOARD_PATH = re.compile(r"\A/api/members/([^/]+)/onboarding\Z")
+GET_PATH = re.compile(r"\A/api/members/([^/]+)\Z")
+
+
+def serve_api(requests, stored):
+    """``{seq: (route, member_id, error_code, status)}`` for a distinct-by-seq API log."""
+    svc = Service(stored)
+    out = {}
+    for r in sorted(requests, key=lambda r: r["seq"]):
+        seq, ts, method, path = r["seq"], r["ts"], r["method"], r["path"]
+        if method == "POST" and path == "/api/members":
+            email, name, err = signup_body(r["body"])
+            mid, code = svc.register(seq, ts, email, name, pre_error=err)
+            out[seq] = ("register", mid, code, status_of(code, 201))
+        elif method == "POST" and ONBOARD_PATH.match(path):
+            raw = ONBOARD_PATH.match(path).group(1)
+            goals, dob, err = onboarding_body(r["body"])
+            mid, code, _ = svc.onboard(seq, ts, raw, goals, dob, pre_error=err, check_empty=False)
+            out[seq] = ("onboard", canon(raw), code, status_of(code, 200))
+        elif method == "GET" and GET_PATH.match(path):
+            c = canon(GET_PATH.match(path).group(1))
+            code = "ID_INVALID" if c is None else ("MEMBER_NOT_FOUND" if c not in svc.members else None)
+            out[seq] = ("get", c, code, status_of(code, 200))
+        else:
+            out[seq] = ("unknown", None, "ROUTE_UNKNOWN", 404)
+    return out
+
+
+def run_intents(messages, stored):
+    """``{seq: (state, member_id, member_status, error_code)}`` for distinct intent messages."""
+    svc = Service(stored)
+    out = {}
+    for r in sorted(messages, key=lambda r: r["seq"]):
+        p = intent(r["body"])
+        if p["error_code"]:
+            out[r["seq"]] = ("failed", None, None, p["error_code"])
+            continue
+        mid, code = svc.register(r["seq"], r["ts"], p["email"], p["full_name"])
+        if code:
+            out[r["seq"]] = ("failed", None, None, code)
+            continue
+        dob_text = p["date_of_birth"]
+        dob = iso_date(dob_text)
+        if any(g is None or g not in GOALS for g in p["goals"]):
+            code = "GOAL_UNKNOWN"
+        elif dob_text not in (None, "") and dob is None:
+            code = "BODY_MALFORMED"
+        elif dob is not None and dob >= utc_date(r["ts"]):
+            code = "DOB_NOT_PAST"
+        else:
+            svc.onboard(r["seq"], r["ts"], mid, p["goals"], dob)
+        out[r["seq"]] = ("completed" if code is None else "failed", mid,
+                         "ONBOARDED" if code is None else "REGISTERED", code)
+    return out
