@@ -172,6 +172,20 @@ def replay_tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Data
             read_table(spark, tables_dir, "member_store"))
 
 
+def write_replay_ledger(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """Compute the replay's command ledger once, write it under ``out_dir`` and read it back.
+
+    Intermediates read by several branches are persisted while the ledger is
+    written; every output of the replay derives from the written ledger.
+    """
+    signups, onboards, store = replay_tables(spark, tables_dir)
+    codes = goal_codes(spark, tables_dir)
+    with Reuse() as reuse:
+        ledger = replay.replay_ledger(signups, onboards, store, codes, reuse=reuse)
+        ledger.write.mode("overwrite").parquet(f"{out_dir}/ledger")
+    return spark.read.parquet(f"{out_dir}/ledger")
+
+
 def run_replay(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, DataFrame]:
     """Replay the command log and write its outputs under ``out_dir``.
 
@@ -181,12 +195,8 @@ def run_replay(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str,
     replaces its own folder, so a rerun on the same input leaves each table
     unchanged.
     """
-    signups, onboards, store = replay_tables(spark, tables_dir)
-    codes = goal_codes(spark, tables_dir)
-    with Reuse() as reuse:
-        ledger = replay.replay_ledger(signups, onboards, store, codes, reuse=reuse)
-        ledger.write.mode("overwrite").parquet(f"{out_dir}/ledger")
-    ledger = spark.read.parquet(f"{out_dir}/ledger")
+    store = read_table(spark, tables_dir, "member_store")
+    ledger = write_replay_ledger(spark, tables_dir, out_dir)
     replay.outcomes_from_ledger(ledger).write.mode("overwrite").parquet(f"{out_dir}/outcomes")
     event_log.write_events(replay.events_from_ledger(ledger), f"{out_dir}/events", batch_id=0)
     replay.members_from_ledger(store, ledger).write.mode("overwrite").parquet(f"{out_dir}/members")
@@ -213,9 +223,9 @@ def write_member_events(spark: SparkSession, tables_dir: str, out_dir: str | Non
     return run_replay(spark, tables_dir, _out(spark, "write_member_events", out_dir))["events"]
 
 
-def _ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
-    signups, onboards, store = replay_tables(spark, tables_dir)
-    return replay.replay_ledger(signups, onboards, store, goal_codes(spark, tables_dir))
+def _ledger(spark: SparkSession, tables_dir: str, job: str = "replay_ledger") -> DataFrame:
+    """The replay ledger, written once to a work folder and read back."""
+    return write_replay_ledger(spark, tables_dir, new_work_dir(spark, job))
 
 
 def member_event_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -246,7 +256,8 @@ def onboarding_outcome_counts(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def _members_after_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return replay.members_from_ledger(read_table(spark, tables_dir, "member_store"), _ledger(spark, tables_dir))
+    return replay.members_from_ledger(read_table(spark, tables_dir, "member_store"),
+                                      _ledger(spark, tables_dir, "members_after_replay"))
 
 
 def member_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -421,17 +432,20 @@ def approx_top_signup_emails(spark: SparkSession, tables_dir: str) -> DataFrame:
 # The raw API log
 
 
-def _api(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+def write_api_ledger(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """Judge the API log once, write its ledger under ``out_dir`` and read it back."""
     store = read_table(spark, tables_dir, "member_store")
-    ledger = api.api_ledger(read_commands(spark, tables_dir, "api_requests"), store, goal_codes(spark, tables_dir))
-    return ledger, store
+    with Reuse() as reuse:
+        ledger = api.api_ledger(read_commands(spark, tables_dir, "api_requests"), store,
+                                goal_codes(spark, tables_dir), reuse)
+        ledger.write.mode("overwrite").parquet(f"{out_dir}/ledger")
+    return spark.read.parquet(f"{out_dir}/ledger")
 
 
 def run_api_log(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, DataFrame]:
     """Serve the API log and write responses, the member table and the event log under ``out_dir``."""
-    ledger, store = _api(spark, tables_dir)
-    ledger.write.mode("overwrite").parquet(f"{out_dir}/ledger")
-    ledger = spark.read.parquet(f"{out_dir}/ledger")
+    store = read_table(spark, tables_dir, "member_store")
+    ledger = write_api_ledger(spark, tables_dir, out_dir)
     api.api_responses(ledger, store, goal_codes(spark, tables_dir)).write.mode("overwrite").parquet(
         f"{out_dir}/responses")
     event_log.write_events(replay.events_from_ledger(ledger), f"{out_dir}/events", batch_id=0)
@@ -448,7 +462,7 @@ def serve_api_requests(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 def api_response_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Responses of the served API log counted by route and HTTP status."""
-    ledger, _ = _api(spark, tables_dir)
+    ledger = write_api_ledger(spark, tables_dir, new_work_dir(spark, "api_response_status_counts"))
     return (ledger.groupBy(F.col("command").alias("route"), "status")
             .agg(F.count("*").alias("requests")))
 
@@ -457,16 +471,24 @@ def api_response_status_counts(spark: SparkSession, tables_dir: str) -> DataFram
 # Agent intents
 
 
-def _tasks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return intents.intent_tasks(read_commands(spark, tables_dir, "intent_messages"),
-                                read_table(spark, tables_dir, "member_store"), goal_codes(spark, tables_dir))
+def write_intent_tasks(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """Run every intent once, write the task table under ``out_dir`` and read it back."""
+    with Reuse() as reuse:
+        tasks = intents.intent_tasks(read_commands(spark, tables_dir, "intent_messages"),
+                                     read_table(spark, tables_dir, "member_store"), goal_codes(spark, tables_dir),
+                                     reuse=reuse)
+        tasks.write.mode("overwrite").parquet(f"{out_dir}/tasks")
+    return spark.read.parquet(f"{out_dir}/tasks")
+
+
+def _tasks(spark: SparkSession, tables_dir: str, job: str = "intent_tasks") -> DataFrame:
+    return write_intent_tasks(spark, tables_dir, new_work_dir(spark, job))
 
 
 def run_intents(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, DataFrame]:
     """Run every intent and write tasks, the member table and the event log under ``out_dir``."""
     store = read_table(spark, tables_dir, "member_store")
-    _tasks(spark, tables_dir).write.mode("overwrite").parquet(f"{out_dir}/tasks")
-    tasks = spark.read.parquet(f"{out_dir}/tasks")
+    tasks = write_intent_tasks(spark, tables_dir, out_dir)
     ledger = intents.intent_ledger(tasks)
     event_log.write_events(replay.events_from_ledger(ledger), f"{out_dir}/events", batch_id=0)
     replay.members_from_ledger(store, ledger).write.mode("overwrite").parquet(f"{out_dir}/members")

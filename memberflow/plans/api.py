@@ -9,7 +9,7 @@ member table and the event log derive from it in the same way.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from memberflow.functions.members import canonical_member_id, clean_goal_set, dob_not_past, utc_date
 from memberflow.functions.messages import outcome_status, rejection_detail, utc_instant_text
 from memberflow.plans import replay as R
+from memberflow.plans.reuse import no_reuse
 from memberflow.schemas import GOAL_CODES
-from memberflow.sources.requests import onboarding_body_fields, routed, signup_body_fields
+from memberflow.sources.requests import onboarding_body_fields, routed, signup_body_fields, with_parsed_body
 from memberflow.sources.store import goal_tokens, has_profile
 from memberflow.functions.members import normalise_email, trim_name
 
@@ -26,29 +27,36 @@ from memberflow.functions.members import normalise_email, trim_name
 UNKNOWN_ROUTE_STATUS = 404
 
 
-def api_ledger(requests: DataFrame, store: DataFrame, codes: Sequence[str] = GOAL_CODES) -> DataFrame:
+def api_ledger(requests: DataFrame, store: DataFrame, codes: Sequence[str] = GOAL_CODES,
+               reuse: Callable[[DataFrame], DataFrame] = no_reuse) -> DataFrame:
     """Judge every request of a distinct-by-seq API log against a stored member table.
 
     Returns the replay ledger columns; get and unknown-route rows carry
     command 'get' / 'unknown'.
     """
-    return api_ledger_from_keys(requests, R.stored_member_keys(store), codes)
+    return api_ledger_from_keys(requests, R.stored_member_keys(store), codes, reuse)
 
 
-def api_ledger_from_keys(requests: DataFrame, keys: DataFrame, codes: Sequence[str] = GOAL_CODES) -> DataFrame:
-    """Judge every request of a distinct-by-seq API log against member keys."""
-    r = routed(requests)
+def api_ledger_from_keys(requests: DataFrame, keys: DataFrame, codes: Sequence[str] = GOAL_CODES,
+                         reuse: Callable[[DataFrame], DataFrame] = no_reuse) -> DataFrame:
+    """Judge every request of a distinct-by-seq API log against member keys.
+
+    The log is routed and its bodies parsed once; the four routes are
+    branches of that one projection (``reuse`` keeps it for them).
+    """
+    r = reuse(with_parsed_body(routed(requests)))
 
     regs = r.filter(F.col("route") == "register")
-    email, name, body_error = signup_body_fields(F.col("body"))
+    email, name, body_error = signup_body_fields(F.col("_v"))
     checked_reg = R.check_signups(regs.select("seq", "ts", email.alias("email"), name.alias("full_name"),
                                               body_error.alias("_body_error")),
                                   pre_error=F.col("_body_error"))
-    accepted_reg = R.accepted_registrations(checked_reg, keys)
+    checked_reg = reuse(checked_reg)
+    accepted_reg = reuse(R.accepted_registrations(checked_reg, keys))
     reg = R.register_ledger(R.judge_registrations(checked_reg, accepted_reg))
 
     onbs = r.filter(F.col("route") == "onboard")
-    goals, dob, onb_error = onboarding_body_fields(F.col("body"), codes)
+    goals, dob, onb_error = onboarding_body_fields(F.col("_v"), codes)
     checked_onb = onbs.select(
         "seq", "ts", F.col("raw_member_id").alias("member_id_raw"),
         canonical_member_id(F.col("raw_member_id")).alias("member_id_canon"),
@@ -56,7 +64,7 @@ def api_ledger_from_keys(requests: DataFrame, keys: DataFrame, codes: Sequence[s
         F.when(dob_not_past(dob, utc_date(F.col("ts"))), F.lit("DOB_NOT_PAST")).alias("post_error"),
         goals.alias("goals_clean"), dob.alias("date_of_birth"))
     targets = R.member_targets(keys, accepted_reg)
-    resolved = R.resolve_targets(checked_onb, targets)
+    resolved = reuse(R.resolve_targets(checked_onb, targets))
     onb = R.onboard_ledger(R.judge_onboardings(resolved, R.accepted_onboardings(resolved)))
 
     gets = r.filter(F.col("route") == "get").select(

@@ -13,7 +13,7 @@ registrations.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from memberflow.functions.members import clean_goal_set, dob_not_past, goals_unknown, utc_date
 from memberflow.functions.messages import rejection_detail, rejection_status, welcome_line
 from memberflow.plans import replay as R
+from memberflow.plans.reuse import no_reuse
 from memberflow.schemas import GOAL_CODES
 from memberflow.sources import json_fields as J
 from memberflow.sources.intents import parse_intent_messages
@@ -37,7 +38,7 @@ def intent_onboarding_error(goals: Column, dob_text: Column, ts: Column,
 
 
 def intent_tasks(messages: DataFrame, store: DataFrame, codes: Sequence[str] = GOAL_CODES,
-                 namespace: str = "member:") -> DataFrame:
+                 namespace: str = "member:", reuse: Callable[[DataFrame], DataFrame] = no_reuse) -> DataFrame:
     """One row per distinct intent message with the task's result, against a stored member table.
 
     Columns: ``seq, ts, state, member_id, member_status, error_code,
@@ -45,15 +46,16 @@ def intent_tasks(messages: DataFrame, store: DataFrame, codes: Sequence[str] = G
     register_error``; ``goals`` and ``date_of_birth`` are set only when the
     member was onboarded.
     """
-    return intent_tasks_from_keys(messages, R.stored_member_keys(store), codes, namespace)
+    return intent_tasks_from_keys(messages, R.stored_member_keys(store), codes, namespace, reuse)
 
 
 def intent_tasks_from_keys(messages: DataFrame, keys: DataFrame, codes: Sequence[str] = GOAL_CODES,
-                           namespace: str = "member:") -> DataFrame:
+                           namespace: str = "member:",
+                           reuse: Callable[[DataFrame], DataFrame] = no_reuse) -> DataFrame:
     """Intent tasks judged against member keys (``id, email_norm, stored_onboarded``)."""
-    parsed = parse_intent_messages(messages)
-    checked = R.check_signups(parsed.select("seq", "ts", "email", "full_name", "error_code"),
-                              pre_error=F.col("error_code"))
+    parsed = reuse(parse_intent_messages(messages))
+    checked = reuse(R.check_signups(parsed.select("seq", "ts", "email", "full_name", "error_code"),
+                                    pre_error=F.col("error_code")))
     accepted = R.accepted_registrations(checked, keys, namespace)
     registered = R.judge_registrations(checked, accepted)
     j = registered.select("seq", "member_id", F.col("error_code").alias("register_error"),

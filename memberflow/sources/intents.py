@@ -26,7 +26,8 @@ def parse_intent_messages(messages: DataFrame) -> DataFrame:
     INTENT_INCOMPLETE or null.  A ``missing_info`` member inside the body is
     ignored: the list is recomputed from the fields.
     """
-    v = J.parse(F.col("body"))
+    messages = messages.withColumn("_v", J.parse(F.col("body")))
+    v = F.col("_v")
     fields = {name: J.member(v, name) for name in ("full_name", "email", "goals", "date_of_birth")}
     goals_type = J.type_of(fields["goals"])
     malformed = (v.isNull() | ~J.is_object(v)
