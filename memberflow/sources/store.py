@@ -75,11 +75,17 @@ def corrupt_members(loaded: DataFrame) -> DataFrame:
     return loaded.filter(F.col("problem").isNotNull())
 
 
+#: Text layouts keep instants to the microsecond, with their offset.
+TEXT_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
 def read_member_store(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Read a flat member table (Parquet, CSV with a header, or JSON lines) with the fixed schema."""
     reader = spark.read.schema(MEMBER_STORE)
+    if fmt in ("csv", "json"):
+        reader = reader.option("timestampFormat", TEXT_TIMESTAMP_FORMAT)
     if fmt == "csv":
-        return reader.option("header", "true").csv(path)
+        return reader.option("header", "true").option("multiLine", "true").csv(path)
     return reader.format(fmt).load(path)
 
 
@@ -96,6 +102,8 @@ def to_flat(members: DataFrame) -> DataFrame:
 def write_members_flat(members_flat: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Write a flat member table, replacing what was at ``path``."""
     writer = members_flat.select(*MEMBER_COLUMNS).write.mode("overwrite")
+    if fmt in ("csv", "json"):
+        writer = writer.option("timestampFormat", TEXT_TIMESTAMP_FORMAT)
     if fmt == "csv":
         writer.option("header", "true").csv(path)
     else:
