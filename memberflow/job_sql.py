@@ -353,6 +353,20 @@ WITH u AS (
 SELECT seq, ts, source, row_number() OVER (ORDER BY seq) AS position FROM u
 """
 
+MEMBER_GOAL_MIX_SQL = f"""
+WITH {_REPLAY_CTES}, goals_of AS (SELECT DISTINCT seq, goals FROM onboarding_requests),
+accepted_onb AS (SELECT onb.canon AS id, {goals_clean_sql('g.goals')} AS goals
+                 FROM onb JOIN goals_of g ON g.seq = onb.seq WHERE code IS NULL),
+onboarded AS (
+  SELECT id, goals FROM accepted_onb
+  UNION ALL
+  SELECT id, list_filter(string_split(goals, ','), lambda t: t <> '') FROM member_store
+  WHERE status = 'ONBOARDED' AND id NOT IN (SELECT id FROM accepted_onb)),
+per_goal AS (SELECT g AS goal, count(*) AS members FROM (SELECT unnest(goals) AS g FROM onboarded) GROUP BY 1)
+SELECT c.goal, c.label, c.position, coalesce(p.members, 0) AS members
+FROM goal_catalog c LEFT JOIN per_goal p ON p.goal = c.goal
+"""
+
 #: Job name -> reference SQL.
 JOB_SQL = {
     "clean_signup_emails": CLEAN_SIGNUP_EMAILS_SQL,
@@ -382,4 +396,5 @@ JOB_SQL = {
     "upsert_member_store": UPSERT_MEMBER_STORE_SQL,
     "conversation_sessions": CONVERSATION_SESSIONS_SQL,
     "merge_command_log": MERGE_COMMAND_LOG_SQL,
+    "member_goal_mix": MEMBER_GOAL_MIX_SQL,
 }

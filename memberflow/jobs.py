@@ -271,6 +271,43 @@ def pending_onboarding_members(spark: SparkSession, tables_dir: str) -> DataFram
     return m.filter(F.col("status") == "REGISTERED").select("id", "email", "registered_at")
 
 
+def member_goal_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Onboarded members after the replay counted per goal, in catalog order, for the onboarding report.
+
+    Goals are exploded from the flat member table (a narrow operation) and
+    counted with a grouped count; the five-row catalog adds labels.
+    """
+    members = _members_after_replay(spark, tables_dir).filter(F.col("status") == "ONBOARDED")
+    per_goal = (members.select(F.explode(F.split(F.col("goals"), ",")).alias("goal"))
+                .groupBy("goal").agg(F.count("*").alias("members")))
+    catalog = read_table(spark, tables_dir, "goal_catalog")
+    return (catalog.join(per_goal, "goal", "left")
+            .select("goal", "label", "position", F.coalesce(F.col("members"), F.lit(0)).cast("bigint")
+                    .alias("members")))
+
+
+def onboarding_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours from registration to onboarding for members both registered and onboarded by the replay.
+
+    One row: how many such members, and the approximate 50th, 90th and 99th
+    percentiles and the maximum of the delay (``percentile_approx`` keeps a
+    fixed-size digest per task, so no delays are gathered in one place).
+    """
+    led = _ledger(spark, tables_dir, "onboarding_latency")
+    regs = led.filter((F.col("command") == "register") & F.col("error_code").isNull()).select(
+        "member_id", F.col("ts").alias("registered_at"))
+    onbs = led.filter((F.col("command") == "onboard") & F.col("error_code").isNull()).select(
+        "member_id", F.col("ts").alias("onboarded_at"))
+    hours = (F.unix_micros("onboarded_at") - F.unix_micros("registered_at")) / F.lit(3_600_000_000)
+    delays = regs.join(onbs, "member_id").select(hours.alias("hours"))
+    return delays.agg(
+        F.count("*").alias("members"),
+        F.percentile_approx("hours", 0.5).alias("p50_hours"),
+        F.percentile_approx("hours", 0.9).alias("p90_hours"),
+        F.percentile_approx("hours", 0.99).alias("p99_hours"),
+        F.max("hours").alias("max_hours"))
+
+
 def early_onboarding_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Onboardings refused as not found only because the member registered later in the log."""
     led = _ledger(spark, tables_dir)
