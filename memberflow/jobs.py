@@ -410,7 +410,8 @@ def export_member_json(spark: SparkSession, tables_dir: str, as_of: dt.date | No
 def get_members_by_id(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None) -> DataFrame:
     """Every GET of the API log answered against the stored members."""
     from memberflow.sources.requests import routed
-    r = routed(read_commands(spark, tables_dir, "api_requests")).filter(F.col("route") == "get")
+    gets = read_commands(spark, tables_dir, "api_requests").filter(F.col("method") == "GET")
+    r = routed(gets).filter(F.col("route") == "get")
     return views.get_members(r.select("seq", F.col("raw_member_id").alias("raw_id")),
                              _loaded(spark, tables_dir, as_of))
 
