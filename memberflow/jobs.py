@@ -590,7 +590,8 @@ def extract_intents_with_model(spark: SparkSession, tables_dir: str,
 def first_complete_intent_per_conversation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per conversation, the first complete intent (rules extractor), handed on as an agent message."""
     complete = conversations.first_complete_intents(extract_intents_by_rules(spark, tables_dir))
-    return complete.join(conversations.intent_bodies(complete).select("conv_id", "body"), "conv_id")
+    body = conversations.intent_body(F.col("full_name"), F.col("email"), F.col("goals"), F.col("date_of_birth"))
+    return complete.withColumn("body", body)
 
 
 def conversation_followups(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -599,8 +600,16 @@ def conversation_followups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def chat_intake_to_members(spark: SparkSession, tables_dir: str, model: conversations.IntentModel | None = None,
-                           as_of: dt.datetime | None = None) -> DataFrame:
-    """Chat transcripts to members end to end: extract, follow up, register and onboard."""
-    return chat.chat_intake(read_table(spark, tables_dir, "chat_turns"), read_table(spark, tables_dir, "member_store"),
-                            model or conversations.keyword_model,
-                            F.lit(as_of or DEFAULT_CHAT_AS_OF).cast("timestamp"), goal_codes(spark, tables_dir))
+                           as_of: dt.datetime | None = None, out_dir: str | None = None) -> DataFrame:
+    """Chat transcripts to members end to end: extract, follow up, register and onboard.
+
+    The model's intents are written once to the work folder, so the model
+    runs once per user turn however many steps read them.
+    """
+    codes = goal_codes(spark, tables_dir)
+    context = conversations.conversation_context(read_table(spark, tables_dir, "chat_turns"))
+    path = f"{_out(spark, 'chat_intake_to_members', out_dir)}/intents"
+    conversations.extract_intents_with_model(context, model or conversations.keyword_model, codes) \
+        .write.mode("overwrite").parquet(path)
+    return chat.intake_from_intents(spark.read.parquet(path), read_table(spark, tables_dir, "member_store"),
+                                    F.lit(as_of or DEFAULT_CHAT_AS_OF).cast("timestamp"), codes)

@@ -77,9 +77,15 @@ def audit_store(store: DataFrame, as_of: Column, codes: Sequence[str] = GOAL_COD
 
 
 def email_collisions(store: DataFrame) -> DataFrame:
-    """Normalised emails held by two or more stored rows, with their ids and spellings."""
-    return (store.select(normalise_email(F.col("email")).alias("email_norm"), "id", "email")
+    """Normalised emails held by two or more stored rows, with their ids and spellings.
+
+    Emails are counted first (partially aggregated); only the rows of
+    colliding emails are gathered into lists, so the million unique emails
+    never build a list.
+    """
+    keyed = store.select(normalise_email(F.col("email")).alias("email_norm"), "id", "email")
+    colliding = keyed.groupBy("email_norm").count().filter(F.col("count") >= 2).select("email_norm")
+    return (keyed.join(colliding, "email_norm", "left_semi")
             .groupBy("email_norm")
             .agg(F.count("*").alias("rows"), F.sort_array(F.collect_list("id")).alias("ids"),
-                 F.sort_array(F.collect_set("email")).alias("spellings"))
-            .filter(F.col("rows") >= 2))
+                 F.sort_array(F.collect_set("email")).alias("spellings")))

@@ -271,9 +271,15 @@ def followups(intents: DataFrame) -> DataFrame:
             .select("conv_id", "turn", "missing_info", followup_question(F.col("missing_info")).alias("followup")))
 
 
+def intent_body(full_name: Column, email: Column, goals: Column, date_of_birth: Column) -> Column:
+    """An intent as the agent message body: JSON with the four fields, nulls written out."""
+    return F.to_json(F.struct(full_name.alias("full_name"), email.alias("email"), goals.alias("goals"),
+                              date_of_birth.alias("date_of_birth")), {"ignoreNullFields": "false"})
+
+
 def intent_bodies(complete: DataFrame) -> DataFrame:
     """Complete intents as agent messages: JSON bodies in the intent-message layout."""
-    body = F.to_json(F.struct("full_name", "email", "goals", "date_of_birth"), {"ignoreNullFields": "false"})
+    body = intent_body(F.col("full_name"), F.col("email"), F.col("goals"), F.col("date_of_birth"))
     return complete.select("conv_id", "turn", body.alias("body"))
 
 

@@ -29,14 +29,24 @@ def chat_intake(turns: DataFrame, store: DataFrame, model: C.IntentModel, as_of:
 
     Columns: ``conv_id, turn, state, member_id, member_status, error_code,
     followup``.  ``state`` is 'completed' or 'failed' for a handed-on intent,
-    'needs_followup' when no user turn gave a complete intent.
+    'needs_followup' when no user turn gave a complete intent.  The model's
+    intents are read twice; pass them through :func:`intake_from_intents`
+    after materialising them to run the model once.
     """
     intents = C.extract_intents_with_model(C.conversation_context(turns), model, codes)
+    return intake_from_intents(intents, store, as_of, codes, namespace)
+
+
+def intake_from_intents(intents: DataFrame, store: DataFrame, as_of: Column, codes: Sequence[str] = GOAL_CODES,
+                        namespace: str = CHAT_NAMESPACE) -> DataFrame:
+    """The intake after extraction: hand on first complete intents, follow up on the rest."""
     complete = C.first_complete_intents(intents)
-    bodies = C.intent_bodies(complete)
-    messages = bodies.select(F.col("conv_id").alias("seq"), as_of.alias("ts"),
-                             F.concat(F.lit("chat-"), F.col("conv_id").cast("string")).alias("task_id"), "body")
-    tasks = intent_tasks(messages, store, codes, namespace).withColumnRenamed("seq", "conv_id")
+    messages = complete.select(
+        F.col("conv_id").alias("seq"), as_of.alias("ts"),
+        F.concat(F.lit("chat-"), F.col("conv_id").cast("string")).alias("task_id"),
+        C.intent_body(F.col("full_name"), F.col("email"), F.col("goals"), F.col("date_of_birth")).alias("body"),
+        F.col("turn").alias("_turn"))
+    tasks = intent_tasks(messages.drop("_turn"), store, codes, namespace).withColumnRenamed("seq", "conv_id")
     done = tasks.join(complete.select("conv_id", "turn"), "conv_id").select(
         "conv_id", "turn", "state", "member_id", "member_status", "error_code",
         F.lit(None).cast("string").alias("followup"))
