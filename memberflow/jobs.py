@@ -44,6 +44,18 @@ def _out(spark: SparkSession, job: str, out_dir: str | None) -> str:
     return out_dir.rstrip("/") if out_dir else new_work_dir(spark, job)
 
 
+def _with_quarantine(spark: SparkSession, df: DataFrame, rejected, out_dir: str) -> DataFrame:
+    """Write ``df`` once, set its rejected rows aside under ``quarantine``, return it read back.
+
+    ``rejected`` is the condition marking a row to set aside; the quarantine
+    is derived from the written table, so the plan runs once.
+    """
+    df.write.mode("overwrite").parquet(f"{out_dir}/result")
+    written = spark.read.parquet(f"{out_dir}/result")
+    written.filter(rejected).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    return written
+
+
 # ---------------------------------------------------------------------------
 # Cleaning and validation of sign-ups and onboarding requests
 
@@ -116,20 +128,33 @@ def onboarding_validation_errors(spark: SparkSession, tables_dir: str) -> DataFr
 # Parsing raw requests and intents
 
 
-def parse_signup_bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Registration requests of the API log as register commands, with body errors."""
-    return parse_signup_requests(read_commands(spark, tables_dir, "api_requests"))
+def parse_signup_bodies(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Registration requests of the API log as register commands; rejected bodies are quarantined."""
+    api_log = read_commands(spark, tables_dir, "api_requests")
+    parsed = parse_signup_requests(api_log)
+    out = _out(spark, "parse_signup_bodies", out_dir)
+    with_body = parsed.join(api_log.select("seq", "body"), "seq")
+    written = _with_quarantine(spark, with_body, F.col("error_code").isNotNull(), out)
+    return written.select("seq", "ts", "email", "full_name", "error_code")
 
 
-def parse_onboarding_bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Onboarding requests of the API log as onboarding commands, with body errors."""
+def parse_onboarding_bodies(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Onboarding requests of the API log as onboarding commands; rejected bodies are quarantined."""
     codes = goal_codes(spark, tables_dir)
-    return parse_onboarding_requests(read_commands(spark, tables_dir, "api_requests"), codes)
+    api_log = read_commands(spark, tables_dir, "api_requests")
+    parsed = parse_onboarding_requests(api_log, codes)
+    out = _out(spark, "parse_onboarding_bodies", out_dir)
+    with_body = parsed.join(api_log.select("seq", "body"), "seq")
+    written = _with_quarantine(spark, with_body, F.col("error_code").isNotNull(), out)
+    return written.select("seq", "ts", "raw_member_id", "goals", "date_of_birth", "error_code")
 
 
-def parse_intent_messages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Agent intent messages parsed as JSON intents, with the required fields they lack."""
-    return parse_intent_messages(read_commands(spark, tables_dir, "intent_messages")).drop("body")
+def parse_intent_messages_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Agent intent messages parsed as JSON intents; malformed ones are quarantined with the raw text."""
+    parsed = parse_intent_messages(read_commands(spark, tables_dir, "intent_messages"))
+    out = _out(spark, "parse_intent_messages", out_dir)
+    written = _with_quarantine(spark, parsed, F.col("error_code") == "INTENT_MALFORMED", out)
+    return written.drop("body")
 
 
 def route_intents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -148,21 +173,45 @@ def merge_command_log(spark: SparkSession, tables_dir: str, out_dir: str | None
 # Bulk registration, onboarding and the command replay
 
 
-def register_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Outcome of each sign-up judged against stored members and earlier sign-ups."""
-    judged = replay.register_batch(read_commands(spark, tables_dir, "signup_requests"),
-                                   read_table(spark, tables_dir, "member_store"))
-    return judged.select("seq", "member_id", "error_code",
-                         outcome_status(F.col("error_code"), 201).alias("status"))
+def register_batch(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Outcome of each sign-up judged against stored members and earlier sign-ups.
+
+    Writes the outcomes, the member table with the new members (REGISTERED,
+    no profile) and one MemberRegistered event per accepted sign-up.
+    """
+    out = _out(spark, "register_batch", out_dir)
+    store = read_table(spark, tables_dir, "member_store")
+    with Reuse() as reuse:
+        checked = reuse(replay.check_signups(read_commands(spark, tables_dir, "signup_requests")))
+        accepted = replay.accepted_registrations(checked, replay.stored_member_keys(store))
+        ledger = replay.register_ledger(replay.judge_registrations(checked, accepted))
+        ledger.write.mode("overwrite").parquet(f"{out}/ledger")
+    ledger = spark.read.parquet(f"{out}/ledger")
+    _write_batch_outputs(ledger, store, out)
+    return ledger.select("seq", "member_id", "error_code", "status")
+
 
+def onboard_batch(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Outcome of each onboarding request judged against the stored members only.
 
-def onboard_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Outcome of each onboarding request judged against the stored members only."""
+    Writes the outcomes, the member table with onboarded members upserted
+    and one MemberOnboarded event per accepted request.
+    """
+    out = _out(spark, "onboard_batch", out_dir)
     codes = goal_codes(spark, tables_dir)
-    judged = replay.onboard_batch(read_commands(spark, tables_dir, "onboarding_requests"),
-                                  read_table(spark, tables_dir, "member_store"), codes)
-    return judged.select("seq", "member_id", "error_code", outcome_status(F.col("error_code"), 200).alias("status"),
-                         "goals")
+    store = read_table(spark, tables_dir, "member_store")
+    judged = replay.onboard_batch(read_commands(spark, tables_dir, "onboarding_requests"), store, codes)
+    replay.onboard_ledger(judged).write.mode("overwrite").parquet(f"{out}/ledger")
+    ledger = spark.read.parquet(f"{out}/ledger")
+    _write_batch_outputs(ledger, store, out)
+    return ledger.select("seq", "member_id", "error_code", "status", "goals")
+
+
+def _write_batch_outputs(ledger: DataFrame, store: DataFrame, out: str) -> None:
+    """Write the outcomes, the member table and the events a ledger implies."""
+    replay.outcomes_from_ledger(ledger).write.mode("overwrite").parquet(f"{out}/outcomes")
+    event_log.write_events(replay.events_from_ledger(ledger), f"{out}/events", batch_id=0)
+    replay.members_from_ledger(store, ledger).write.mode("overwrite").parquet(f"{out}/members")
 
 
 def replay_tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -373,9 +422,11 @@ def _loaded(spark: SparkSession, tables_dir: str, as_of: dt.date | None) -> Data
     return S.load_members(read_table(spark, tables_dir, "member_store"), _as_of(as_of), goal_codes(spark, tables_dir))
 
 
-def load_member_store(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None) -> DataFrame:
-    """Every stored row parsed and re-validated; ``problem`` says why a row is set aside."""
-    return _loaded(spark, tables_dir, as_of)
+def load_member_store(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None,
+                      out_dir: str | None = None) -> DataFrame:
+    """Every stored row parsed and re-validated; rows with a ``problem`` are quarantined with it."""
+    out = _out(spark, "load_member_store", out_dir)
+    return _with_quarantine(spark, _loaded(spark, tables_dir, as_of), F.col("problem").isNotNull(), out)
 
 
 def member_view(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None) -> DataFrame:

@@ -92,3 +92,31 @@ def test_merge_command_log_rejects_shared_seq(spark, small):
     clash.write.mode("append").parquet(f"{root}/intent_messages.parquet")
     with pytest.raises(Exception, match="appears in both"):
         merged_command_log(spark, root).collect()
+
+
+def test_batch_jobs_write_members_events_and_quarantine(spark, small):
+    store = read_table(spark, small, "member_store")
+    out = new_work_dir(spark, "test-register-batch")
+    outcomes = jobs.register_batch(spark, small, out_dir=out)
+    accepted = outcomes.filter(F.col("error_code").isNull())
+    members = spark.read.parquet(f"{out}/members")
+    assert members.count() == store.count() + accepted.count()
+    assert members.filter(F.col("status") == "REGISTERED").join(accepted.select(F.col("member_id").alias("id")),
+                                                                "id").count() == accepted.count()
+    events = event_log.read_events(spark, f"{out}/events")
+    assert events.count() == accepted.count()
+    assert set(r[0] for r in events.select("event_type").distinct().collect()) <= {"MemberRegistered"}
+
+    out = new_work_dir(spark, "test-onboard-batch")
+    onboarded = jobs.onboard_batch(spark, small, out_dir=out).filter(F.col("error_code").isNull())
+    members = spark.read.parquet(f"{out}/members")
+    assert members.count() == store.count()
+    changed = members.join(onboarded.select(F.col("member_id").alias("id"), F.col("goals").alias("g")), "id")
+    assert changed.count() == onboarded.count()
+    assert changed.filter((F.col("status") != "ONBOARDED") | (F.col("goals") != F.array_join("g", ","))).count() == 0
+    assert event_log.read_events(spark, f"{out}/events").count() == onboarded.count()
+
+    out = new_work_dir(spark, "test-load")
+    loaded = jobs.load_member_store(spark, small, out_dir=out)
+    quarantine = spark.read.parquet(f"{out}/quarantine")
+    assert quarantine.count() == loaded.filter(F.col("problem").isNotNull()).count() > 0
