@@ -119,6 +119,10 @@ _NOT_A_NAME = r"(?!(?:Write|Email|E-mail|DOB|Name|My|I|Thanks|Please)\b)"
 NAME_IN_TEXT = (r"(?:[Mm]y name is|[Nn]ame:|[Nn]ame is|I'm|I am|[Cc]all me|[Tt]his is)\s+"
                 rf"({_NOT_A_NAME}{_NAME_WORD}(?:\s+{_NOT_A_NAME}{_NAME_WORD}){{0,3}})")
 
+#: A turn that is nothing but a name (one to four capitalised words), as when answering "your name?".
+_GREETING = r"(?!(?i:hi|hello|hey|yo|thanks|thank|ok|okay|sure|yes|no|exit|bye|good|great)\b)"
+BARE_NAME = rf"\A{_GREETING}({_NAME_WORD}(?:\s+{_NAME_WORD}){{0,3}})\z"
+
 #: Plain-language phrases for each goal code (matched on lower-cased text).
 GOAL_PHRASES = {
     "SLEEP_BETTER": r"sleep|insomnia|rest better|sleep[ _]better",
@@ -135,7 +139,8 @@ def extract_turn_facts(text: Column) -> dict[str, Column]:
     y, m, d = (F.regexp_extract(text, DATE_IN_TEXT, i) for i in (1, 2, 3))
     iso = F.concat_ws("-", y, F.lpad(m, 2, "0"), F.lpad(d, 2, "0"))
     dob = F.when((y != "") & F.try_to_date(iso, "yyyy-MM-dd").isNotNull(), iso)
-    name = F.nullif(F.regexp_extract(text, NAME_IN_TEXT, 1), F.lit(""))
+    name = F.coalesce(F.nullif(F.regexp_extract(text, NAME_IN_TEXT, 1), F.lit("")),
+                      F.nullif(F.regexp_extract(text, BARE_NAME, 1), F.lit("")))
     lowered = F.lower(text)
     facts = {"email": email, "date_of_birth": dob, "full_name": name}
     for code, phrases in GOAL_PHRASES.items():

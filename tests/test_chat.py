@@ -55,9 +55,13 @@ def test_rules_extractor_carries_facts_forward(spark):
         (1, 4, "user", "EXIT"),
         (1, 5, "user", "my name is Someone Else"),
         (2, 1, "user", "I'd like to eat healthier"),
+        (3, 1, "user", "Hello There"),
+        (3, 2, "user", "  Kezuwen Zulota "),
     ], "conv_id long, turn long, role string, text string")
     got = {(r["conv_id"], r["turn"]): r.asDict() for r in C.extract_intents_by_rules(turns).collect()}
-    assert set(got) == {(1, 0), (1, 2), (1, 3), (2, 1)}
+    assert set(got) == {(1, 0), (1, 2), (1, 3), (2, 1), (3, 1), (3, 2)}
+    assert got[(3, 1)]["full_name"] is None
+    assert got[(3, 2)]["full_name"] == "Kezuwen Zulota"
     assert got[(1, 0)]["full_name"] == "Priya Shah"
     assert got[(1, 0)]["missing_info"] == ["email", "goals"]
     assert got[(1, 2)]["email"] == "priya@example.com"
