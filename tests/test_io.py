@@ -120,3 +120,13 @@ def test_batch_jobs_write_members_events_and_quarantine(spark, small):
     loaded = jobs.load_member_store(spark, small, out_dir=out)
     quarantine = spark.read.parquet(f"{out}/quarantine")
     assert quarantine.count() == loaded.filter(F.col("problem").isNotNull()).count() > 0
+
+
+def test_positions_equal_sorted_ranks(spark):
+    import random
+    from memberflow.operators.ranking import with_positions
+    keys = random.Random(7).sample(range(10**9), 5000)
+    df = spark.createDataFrame([(k,) for k in keys], "seq long").repartition(5)
+    got = {r["seq"]: r["position"] for r in
+           with_positions(spark, df, "seq", new_work_dir(spark, "test-positions"), partitions=7).collect()}
+    assert got == {k: i + 1 for i, k in enumerate(sorted(keys))}
