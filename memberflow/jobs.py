@@ -662,5 +662,8 @@ def chat_intake_to_members(spark: SparkSession, tables_dir: str, model: conversa
     path = f"{_out(spark, 'chat_intake_to_members', out_dir)}/intents"
     conversations.extract_intents_with_model(context, model or conversations.keyword_model, codes) \
         .write.mode("overwrite").parquet(path)
-    return chat.intake_from_intents(spark.read.parquet(path), read_table(spark, tables_dir, "member_store"),
-                                    F.lit(as_of or DEFAULT_CHAT_AS_OF).cast("timestamp"), codes)
+    with Reuse() as reuse:
+        outcome = chat.intake_from_intents(spark.read.parquet(path), read_table(spark, tables_dir, "member_store"),
+                                           F.lit(as_of or DEFAULT_CHAT_AS_OF).cast("timestamp"), codes, reuse=reuse)
+        outcome.write.mode("overwrite").parquet(path + "_outcome")
+    return spark.read.parquet(path + "_outcome")

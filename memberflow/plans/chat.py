@@ -10,13 +10,14 @@ order, so each task takes ``seq`` from ``conv_id`` and ``ts`` from an
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from memberflow.operators import conversations as C
 from memberflow.plans.intents import intent_tasks
+from memberflow.plans.reuse import no_reuse
 from memberflow.schemas import GOAL_CODES
 
 #: Id namespace of members created from chat transcripts.
@@ -38,9 +39,13 @@ def chat_intake(turns: DataFrame, store: DataFrame, model: C.IntentModel, as_of:
 
 
 def intake_from_intents(intents: DataFrame, store: DataFrame, as_of: Column, codes: Sequence[str] = GOAL_CODES,
-                        namespace: str = CHAT_NAMESPACE) -> DataFrame:
-    """The intake after extraction: hand on first complete intents, follow up on the rest."""
-    complete = C.first_complete_intents(intents)
+                        namespace: str = CHAT_NAMESPACE,
+                        reuse: Callable[[DataFrame], DataFrame] = no_reuse) -> DataFrame:
+    """The intake after extraction: hand on first complete intents, follow up on the rest.
+
+    The first complete intents are read by four branches; ``reuse`` keeps them.
+    """
+    complete = reuse(C.first_complete_intents(intents))
     messages = complete.select(
         F.col("conv_id").alias("seq"), as_of.alias("ts"),
         F.concat(F.lit("chat-"), F.col("conv_id").cast("string")).alias("task_id"),

@@ -64,3 +64,36 @@ def has_checkpoint_root(spark: SparkSession) -> bool:
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder under the checkpoint root for one run of ``job``."""
     return f"{checkpoint_root(spark)}/memberflow/{job}/{uuid.uuid4().hex}"
+
+
+_SHIPPED: dict[str, str] = {}
+
+
+def ship_package(spark: SparkSession) -> str:
+    """Make ``memberflow`` importable in Python workers (for the jobs that run Python per batch).
+
+    Zips the package next to this file and adds it with ``addPyFile``, once
+    per Spark application; Spark distributes the archive to every executor.
+    Deployments that install the package on executors, or pass it with
+    ``--py-files``, do not need this.  Returns the archive's path.
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return _SHIPPED[app]
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="memberflow-pyfiles-"), "memberflow.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            if "__pycache__" in folder:
+                continue
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED[app] = archive
+    return archive

@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from memberflow.session import build_session, has_checkpoint_root
+from memberflow.session import build_session, has_checkpoint_root, ship_package
 
 
 @pytest.fixture(scope="session")
@@ -25,6 +25,7 @@ def odd(data_root):
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session("local[4]", shuffle_partitions=4)
+    ship_package(session)
     if not has_checkpoint_root(session):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     yield session
