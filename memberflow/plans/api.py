@@ -58,19 +58,22 @@ def api_ledger_from_keys(requests: DataFrame, keys: DataFrame, codes: Sequence[s
     onbs = r.filter(F.col("route") == "onboard")
     goals, dob, onb_error = onboarding_body_fields(F.col("_v"), codes)
     checked_onb = onbs.select(
-        "seq", "ts", F.col("raw_member_id").alias("member_id_raw"),
+        "seq", "ts", "route", F.col("raw_member_id").alias("member_id_raw"),
         canonical_member_id(F.col("raw_member_id")).alias("member_id_canon"),
         onb_error.alias("pre_error"),
         F.when(dob_not_past(dob, utc_date(F.col("ts"))), F.lit("DOB_NOT_PAST")).alias("post_error"),
         goals.alias("goals_clean"), dob.alias("date_of_birth"))
-    targets = R.member_targets(keys, accepted_reg)
-    resolved = reuse(R.resolve_targets(checked_onb, targets))
+    gets = r.filter(F.col("route") == "get").select(
+        "seq", "ts", "route", F.col("raw_member_id").alias("member_id_raw"),
+        canonical_member_id(F.col("raw_member_id")).alias("member_id_canon"),
+        R.null_of("string").alias("pre_error"), R.null_of("string").alias("post_error"),
+        R.null_of("array<string>").alias("goals_clean"), R.null_of("date").alias("date_of_birth"))
+    # Onboardings and gets look members up the same way: one join with the targets for both.
+    resolved_all = reuse(R.resolve_targets(checked_onb.unionByName(gets), R.member_targets(keys, accepted_reg)))
+    resolved = resolved_all.filter(F.col("route") == "onboard").drop("route")
     onb = R.onboard_ledger(R.judge_onboardings(resolved, R.accepted_onboardings(resolved)))
 
-    gets = r.filter(F.col("route") == "get").select(
-        "seq", "ts", F.col("raw_member_id").alias("member_id_raw"),
-        canonical_member_id(F.col("raw_member_id")).alias("member_id_canon"))
-    got = R.resolve_targets(gets, targets)
+    got = resolved_all.filter(F.col("route") == "get")
     get_error = (F.when(F.col("member_id_canon").isNull(), F.lit("ID_INVALID"))
                  .when(F.col("found_as").isNull(), F.lit("MEMBER_NOT_FOUND")))
     get = got.select(
