@@ -51,7 +51,8 @@ def test_sketches_do_not_shuffle_keys(spark, small):
 
 
 def test_pushed_filters_reach_the_scan(spark, small):
-    plan = plan_of(jobs.parse_signup_bodies(spark, small))
+    from memberflow.sources.requests import parse_signup_bodies
+    plan = plan_of(parse_signup_bodies(read_commands(spark, small, "api_requests")))
     assert "EqualTo(method,POST)]" in plan and "PushedFilters" in plan
     plan = plan_of(jobs.get_members_by_id(spark, small))
     assert "EqualTo(method,GET)]" in plan
