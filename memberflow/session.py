@@ -8,7 +8,11 @@ invent a machine-local folder.
 
 from __future__ import annotations
 
+import os
+import tempfile
+import threading
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -67,6 +71,7 @@ def new_work_dir(spark: SparkSession, job: str) -> str:
 
 
 _SHIPPED: dict[str, str] = {}
+_SHIP_LOCK = threading.Lock()
 
 
 def ship_package(spark: SparkSession) -> str:
@@ -77,9 +82,11 @@ def ship_package(spark: SparkSession) -> str:
     Deployments that install the package on executors, or pass it with
     ``--py-files``, do not need this.  Returns the archive's path.
     """
-    import os
-    import tempfile
-    import zipfile
+    with _SHIP_LOCK:
+        return _ship_once(spark)
+
+
+def _ship_once(spark: SparkSession) -> str:
 
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
