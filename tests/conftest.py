@@ -19,7 +19,10 @@ def small(data_root):
 @pytest.fixture(scope="session")
 def odd(data_root):
     """The small copy of the tables with nulls, repeated rows and repeated keys."""
-    return os.path.join(data_root, "odd")
+    path = os.path.join(data_root, "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd tables next to the scale-factor folders")
+    return path
 
 
 @pytest.fixture(scope="session")

@@ -38,6 +38,8 @@ def python_context(rows):
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_conversation_context_matches_python(spark, data_root, folder):
     tables = os.path.join(data_root, folder)
+    if not os.path.isdir(tables):
+        pytest.skip(f"no {folder} tables")
     rows = [r.asDict() for r in read_table(spark, tables, "chat_turns").collect()]
     want = python_context(rows)
     got = {(r["conv_id"], r["turn"]): [(h["role"], h["text"]) for h in r["history"]]

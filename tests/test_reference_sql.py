@@ -17,6 +17,8 @@ JOB_FUNCTIONS = {
 @pytest.mark.parametrize("name", sorted(JOB_SQL))
 def test_job_matches_reference_sql(spark, data_root, folder, name):
     tables = os.path.join(data_root, folder)
+    if not os.path.isdir(tables):
+        pytest.skip(f"no {folder} tables")
     job = JOB_FUNCTIONS.get(name) or getattr(jobs, name)
     df = job(spark, tables)
     con = duckdb_connection(tables)

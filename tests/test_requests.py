@@ -15,7 +15,10 @@ def _rows(df):
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def tables(request, data_root):
-    return os.path.join(data_root, request.param)
+    path = os.path.join(data_root, request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} tables")
+    return path
 
 
 def test_parse_signup_bodies(spark, tables):
