@@ -3,8 +3,8 @@
 Each constant computes what the job of the same name in :mod:`memberflow.jobs`
 returns, over the tables registered as views under their own names, with
 the default parameters.  They state the rules a second time, in another
-engine, so the tests can compare the two.  Timestamps are read as instants
-and converted to UTC dates explicitly; DuckDB's ``lower`` maps U+0130 to a
+engine, so the tests can compare the two.  UTC dates come from epoch
+microseconds, so no session time zone is involved; DuckDB's ``lower`` maps U+0130 to a
 plain ``i``, so that letter is first spelled as Unicode's full lower-case
 mapping (``i`` followed by U+0307).
 """
@@ -76,7 +76,8 @@ def goals_clean_sql(g: str) -> str:
 
 
 def utc_date_sql(ts: str) -> str:
-    return f"CAST(timezone('UTC', {ts}) AS DATE)"
+    """The UTC calendar date of an instant, from epoch microseconds (no session time zone involved)."""
+    return f"(DATE '1970-01-01' + CAST(floor(epoch_us({ts}) / 86400000000) AS INTEGER))"
 
 
 SIGNUPS = "(SELECT DISTINCT seq, ts, email, full_name FROM signup_requests)"
