@@ -261,13 +261,15 @@ def keyword_model(histories: list[list[dict]]) -> list[str]:
 
 
 def first_complete_intents(intents: DataFrame) -> DataFrame:
-    """Per conversation, the first intent with nothing missing (one member per conversation)."""
+    """Per conversation, the first intent with nothing missing (one member per conversation).
+
+    The first turn is a grouped ``min(turn)`` (a hash aggregate), and its row
+    is taken back with a semi-join on ``(conv_id, turn)``, a unique key.
+    """
     complete = intents.filter(F.size("missing_info") == 0)
-    first = F.min(F.struct("turn", "full_name", "email", "goals", "date_of_birth")).alias("first")
-    return (complete.groupBy("conv_id").agg(first)
-            .select("conv_id", F.col("first.turn").alias("turn"), F.col("first.full_name").alias("full_name"),
-                    F.col("first.email").alias("email"), F.col("first.goals").alias("goals"),
-                    F.col("first.date_of_birth").alias("date_of_birth")))
+    firsts = complete.groupBy("conv_id").agg(F.min("turn").alias("turn"))
+    return (complete.join(firsts, ["conv_id", "turn"], "left_semi")
+            .select("conv_id", "turn", "full_name", "email", "goals", "date_of_birth"))
 
 
 def followups(intents: DataFrame) -> DataFrame:

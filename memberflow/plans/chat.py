@@ -55,10 +55,10 @@ def intake_from_intents(intents: DataFrame, store: DataFrame, as_of: Column, cod
     done = tasks.join(complete.select("conv_id", "turn"), "conv_id").select(
         "conv_id", "turn", "state", "member_id", "member_status", "error_code",
         F.lit(None).cast("string").alias("followup"))
-    latest = F.max(F.struct("turn", "followup")).alias("_last")
-    pending = (C.followups(intents).join(complete.select("conv_id"), "conv_id", "left_anti")
-               .groupBy("conv_id").agg(latest)
-               .select("conv_id", F.col("_last.turn").alias("turn"), F.lit("needs_followup").alias("state"),
+    open_turns = C.followups(intents).join(complete.select("conv_id"), "conv_id", "left_anti")
+    last = open_turns.groupBy("conv_id").agg(F.max("turn").alias("turn"))
+    pending = (open_turns.join(last, ["conv_id", "turn"], "left_semi")
+               .select("conv_id", "turn", F.lit("needs_followup").alias("state"),
                        F.lit(None).cast("string").alias("member_id"), F.lit(None).cast("string").alias("member_status"),
-                       F.lit(None).cast("string").alias("error_code"), F.col("_last.followup").alias("followup")))
+                       F.lit(None).cast("string").alias("error_code"), "followup"))
     return done.unionByName(pending)
