@@ -208,7 +208,9 @@ def extract_intents_with_model(context: DataFrame, model: IntentModel,
 
     answered = context.select("conv_id", "turn", "history").mapInPandas(
         run, schema="conv_id long, turn long, answer string")
-    parsed = answered.withColumn("intent", F.from_json(F.col("answer"), INTENT_SCHEMA))
+    # Only strict JSON objects count as answers; anything else leaves every field empty.
+    strict = F.coalesce(F.schema_of_variant(F.try_parse_json(F.col("answer"))).startswith("OBJECT"), F.lit(False))
+    parsed = answered.withColumn("intent", F.when(strict, F.from_json(F.col("answer"), INTENT_SCHEMA)))
     known = F.array(*[F.lit(c) for c in codes])
     goals = F.filter(F.coalesce(F.col("intent.goals"), F.array().cast("array<string>")),
                      lambda g: g.isNotNull() & F.array_contains(known, g))

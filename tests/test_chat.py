@@ -92,10 +92,14 @@ def test_model_hook_validates_answers(spark):
         out = []
         for h in histories:
             conv = int(h[0]["text"])
-            out.append(json.dumps(answers[conv]) if conv in answers else "not json")
+            if conv == 4:
+                out.append("{'full_name': 'Single Quotes', 'email': 'sq@example.com', 'goals': ['EAT_WELL']}")
+            else:
+                out.append(json.dumps(answers[conv]) if conv in answers else "not json")
         return out
 
-    turns = spark.createDataFrame([(1, 0, "user", "1"), (2, 0, "user", "2"), (3, 0, "user", "3")],
+    turns = spark.createDataFrame([(1, 0, "user", "1"), (2, 0, "user", "2"), (3, 0, "user", "3"),
+                                   (4, 0, "user", "4")],
                                   "conv_id long, turn long, role string, text string")
     got = {r["conv_id"]: r.asDict() for r in
            C.extract_intents_with_model(C.conversation_context(turns), stub).collect()}
@@ -103,6 +107,7 @@ def test_model_hook_validates_answers(spark):
     assert got[2]["goals"] == [] and got[2]["date_of_birth"] is None
     assert got[2]["missing_info"] == ["full_name", "goals"]
     assert got[3]["missing_info"] == ["full_name", "email", "goals"]
+    assert got[4]["missing_info"] == ["full_name", "email", "goals"]
 
 
 def test_chat_intake_end_to_end(spark, small):
