@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from memberflow.llm import byte_dedup, passage_dedup, token_files
+from memberflow.llm import (byte_dedup, code_search, decontamination, language_id, line_dedup, mixing, ngram_join, passage_dedup,
+                            token_files, toxicity)
 from memberflow.session import new_work_dir, ship_package
 
 #: The id that ends each document in token files.
@@ -38,3 +39,57 @@ def bytes_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (byte_dedup.remove_repeated_bytes(_table(spark, tables_dir, "documents"))
             .select("doc_id", "n_bytes", "n_removed", F.size("removed").cast("long").alias("n_spans"),
                     F.sha2("kept", 256).alias("kept_sha256"), "removed"))
+
+
+def _held_out() -> Column:
+    """One document in five, by its id, is kept from training."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, its words, the words and target of its source, and how many of its words the mix takes."""
+    sizes = mixing.document_sizes(_table(spark, tables_dir, "documents"))
+    targets = mixing.source_targets(sizes)
+    taken = mixing.mix_pieces(sizes, targets).groupBy(F.col("row").alias("of")).agg(F.sum("n_words").alias("taken"))
+    targets = targets.withColumnRenamed("source", "gives")
+    return (sizes.join(targets, F.col("source").eqNullSafe(F.col("gives"))).join(taken, F.col("row") == F.col("of"), "left")
+            .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), "source"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the place and similarity of the best match."""
+    return decontamination.find_items(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learnt from four fifths of the labelled ones."""
+    docs = _table(spark, tables_dir, "documents")
+    found = language_id.identify_languages(docs, language_id.fit_languages(docs.where(~_held_out() & F.col("doc_id").isNotNull())))
+    return found.select("doc_id", _held_out().alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def lines_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, the lines that repeat earlier ones, exactly or but for one character, and the digest of what stays."""
+    return (line_dedup.remove_repeated_lines(_table(spark, tables_dir, "documents"))
+            .select("doc_id", "n_lines", F.size("removed").cast("long").alias("n_removed"), "removed",
+                    F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256")))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The toxicity score of every document, learnt from four fifths of the labelled ones."""
+    docs = _table(spark, tables_dir, "documents")
+    labels = _table(spark, tables_dir, "labels").select("doc_id", "toxic").where(~_held_out())
+    model = toxicity.fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def similar_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten vectors whose sign codes are nearest to that of every twentieth vector."""
+    codes = _table(spark, tables_dir, "embeddings").select("vec_id", code_search.sign_code(F.col("embedding")).alias("code"))
+    return code_search.nearest_codes(codes, codes.where("vec_id % 20 = 0"), 10)
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, the size of its set of 4-word shingles and the first document of its near-duplicate group."""
+    return ngram_join.link_documents(_table(spark, tables_dir, "documents"), size=4, percent=85)
