@@ -49,10 +49,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for intermediate tables: ``spark.checkpoint.dir`` of the session.
 
     Falls back to the context's RDD checkpoint folder when one was set with
-    ``SparkContext.setCheckpointDir``.
+    ``SparkContext.setCheckpointDir``.  A session on this machine alone gets a temporary folder when
+    neither is set; on a cluster that would scatter the tables over local disks, so it is an error.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not root and sc.master.split("[")[0] == "local":
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="memberflow-"))
+        root = sc.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage "
