@@ -46,6 +46,6 @@ def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     null doc_id lose only what repeats an earlier part of the same text or a smaller id.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    runs = repeated_windows(docs, Windows(bytes_of, length, min(GRAM, length), within=True))
+    runs = repeated_windows(docs, Windows(bytes_of, length, min(GRAM, length), cell=max(1, length // 6), within=True))
     return with_repeats(docs, runs).select("doc_id", "text", "runs").mapInArrow(
         _cut(length), "doc_id long, n_bytes long, n_removed long, removed array<struct<start:long,stop:long>>, kept binary")

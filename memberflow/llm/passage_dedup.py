@@ -55,6 +55,6 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame
     stay.  Rows that share a doc_id share their cuts; a null doc_id is never later than another.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    runs = repeated_windows(docs, Windows(words_of, length, max(1, length // 2), within=False))
+    runs = repeated_windows(docs, Windows(words_of, length, max(1, length // 2), cell=max(1, length // 10), within=False))
     return with_repeats(docs, runs).select("doc_id", "text", "runs").mapInArrow(
         _cut(length), "doc_id long, n_words long, n_removed long, removed array<struct<start:long,stop:long>>, kept string")

@@ -25,7 +25,8 @@ def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def stretches(symbols: np.ndarray, offsets: np.ndarray, length: int, gram: int):
-    """Per stretch: anchor hash, hash of the whole stretch, text number, first window start, number of windows.
+    """Per stretch: anchor hash, hash of the whole stretch, text number, first window start, number of windows,
+    distance from there to the anchor.
 
     ``offsets`` are the symbol positions where texts begin, with the total at the end.
     Starts are relative to the text.
@@ -33,7 +34,7 @@ def stretches(symbols: np.ndarray, offsets: np.ndarray, length: int, gram: int):
     rolling = Rolling(symbols)
     if len(symbols) < length:
         empty = np.zeros(0, np.int64)
-        return empty.view(np.uint64), empty.view(np.uint64), empty, empty, empty, rolling
+        return empty.view(np.uint64), empty.view(np.uint64), empty, empty, empty, empty
     grams = rolling.windows(gram)
     place = np.arange(len(grams), dtype=np.uint64)
     bits = np.uint64(max(1, int(len(grams)).bit_length()))
@@ -53,4 +54,4 @@ def stretches(symbols: np.ndarray, offsets: np.ndarray, length: int, gram: int):
     first, at = starts[heads], chosen[heads]
     whole = combine(rolling.spans(first, first + count - 1 + length), (at - first << 32) + count)
     text = np.searchsorted(offsets, first, "right") - 1
-    return grams[at], whole, text, first - offsets[text], count, rolling
+    return grams[at], whole, text, first - offsets[text], count, at - first
