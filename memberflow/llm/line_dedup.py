@@ -27,14 +27,15 @@ def _outer_keys(line: Column, segments: int) -> Column:
     Lines one edit apart share the longer one's length class, so each line is keyed in its own
     class and the next.  Everything before the segment is counted from the left, the rest from the right.
     """
-    n, out = F.length(line), []
-    for more in (0, 1):
-        size = n + more
-        for j in range(segments):
-            left, right = F.floor(size * j / segments).cast("int"), (size - F.floor(size * (j + 1) / segments)).cast("int")
-            key = F.xxhash64(size, F.lit(j), F.substring(line, F.lit(1), left), F.right(line, right))
-            out.append(F.struct(key.alias("key"), (left + 1).alias("start"), (n - left - right).alias("inside")))
-    return F.array(*out)
+    n = F.length(line)
+
+    def outside(x: Column) -> Column:
+        j, size = x % segments, n + F.floor(x / segments).cast("int")
+        left = F.floor(size * j / segments).cast("int")
+        right = (size - F.floor(size * (j + 1) / segments)).cast("int")
+        key = F.xxhash64(size, j, F.substring(line, F.lit(1), left), F.right(line, right))
+        return F.struct(key.alias("key"), (left + 1).alias("start"), (n - left - right).alias("inside"))
+    return F.transform(F.sequence(F.lit(0), F.lit(2 * segments - 1)), outside)
 
 
 def _shared(rows: DataFrame) -> DataFrame:

@@ -29,27 +29,35 @@ from memberflow.llm.components import connected
 from memberflow.llm.hashing import Rolling, combine, mix, signed, text_blocks, word_spans, word_symbols
 from memberflow.llm.storage import stored
 
-#: Shingles in one of so many texts of a block count as frequent.  That bounds their number by this
-#: times the mean number of shingles of a text, whatever the corpus size.
-FREQUENT = 256
+#: Shingles in one of so many texts count as frequent.  That bounds their number by this times the mean
+#: number of shingles of a text, whatever the corpus size.  They are counted where two texts of a block share them.
+FREQUENT = 8192
+#: A row sent to another task costs about as much as comparing this many list entries.
+ROW_COST = 8
+#: Texts compared with one other in the same task, on average.
+HUB_ROWS = 1000
 #: One in so many shingles is sampled to measure how long inverted lists are.
 SAMPLED = 1024
 
 
 def _sets(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """(text, shingle) of the distinct shingles, ordered by text and shingle."""
+    """(text, shingle) of the distinct shingles, ordered by text and shingle.  Shingles are 48-bit hashes."""
     starts, ends, before = word_spans(data, offsets)
     words = Rolling(word_symbols(data, starts, ends, lower=True))
     count = np.diff(before)
     shingles = np.where(count > 0, np.maximum(count - size + 1, 1), 0)
     text = np.repeat(np.arange(len(count)), shingles)
     first = np.arange(len(text)) - np.repeat(np.cumsum(shingles) - shingles, shingles) + before[text]
-    value = words.spans(first, np.minimum(first + size, before[text + 1]))
-    order = np.lexsort((value, text))
-    text, value = text[order], value[order]
-    new = np.ones(len(text), dtype=bool)
-    new[1:] = (text[1:] != text[:-1]) | (value[1:] != value[:-1])
-    return text[new], value[new]
+    value = words.spans(first, np.minimum(first + size, before[text + 1])) >> np.uint64(16)
+    parts = []
+    for low in range(0, len(count), 1 << 16):  # the text's number takes the 16 bits above
+        a, b = np.searchsorted(text, (low, low + (1 << 16)))
+        both = np.sort(((text[a:b] - low).astype(np.uint64) << np.uint64(48)) | value[a:b])
+        new = np.ones(len(both), dtype=bool)
+        new[1:] = both[1:] != both[:-1]
+        both = both[new]
+        parts.append(((both >> np.uint64(48)).astype(np.int64) + low, both & np.uint64((1 << 48) - 1)))
+    return np.concatenate([t for t, _ in parts]), np.concatenate([v for _, v in parts])
 
 
 def _prefix(sizes: np.ndarray, percent: int, shared: int) -> np.ndarray:
@@ -73,12 +81,12 @@ def _describe(size: int, percent: int):
                 ends = np.concatenate([[0], np.cumsum(n)])
                 sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(value + np.uint64(77)), dtype=np.uint64)])
                 whole = combine(sums[ends[1:]] - sums[ends[:-1]], n)
-                parity = np.bincount(text * 256 + (value >> np.uint64(56)).astype(np.int64), minlength=256 * (stop - start)) % 2
+                parity = np.bincount(text * 256 + (value >> np.uint64(40)).astype(np.int64), minlength=256 * (stop - start)) % 2
                 bits = np.packbits(parity.astype(np.uint8).reshape(-1, 64), axis=1, bitorder="little").view("<i8").ravel()
                 yield rows(stop - start, doc_id=batch.column("doc_id").slice(start, stop - start), set=pa.array(signed(whole)),
                            n=pa.array(n), bits=pa.ListArray.from_arrays(pa.array(np.arange(0, len(bits) + 1, 4), pa.int32()), pa.array(bits)))
                 shingle, texts = np.unique(value, return_counts=True)
-                often = texts >= max(4, (stop - start) // FREQUENT)
+                often = texts > 1
                 yield rows(often.sum(), shingle=pa.array(signed(shingle[often])), texts=pa.array(texts[often]))
                 place = np.arange(len(text)) - ends[text]
                 some = (place < _prefix(n, percent, 1)[text]) & (value % np.uint64(SAMPLED) == 0)
@@ -101,7 +109,7 @@ def _keys(size: int, percent: int, boundary: int, frequent: np.ndarray):
                 at = np.searchsorted(frequent["shingle"], value)
                 often = np.where((at < len(frequent)) & (frequent["shingle"][np.minimum(at, len(frequent) - 1)] == value),
                                  frequent["texts"][np.minimum(at, len(frequent) - 1)], 0) if len(frequent) else np.zeros(len(value), np.int64)
-                order = np.lexsort((value, often, text))
+                order = np.argsort((text << 32) + np.minimum(often, (1 << 32) - 1), kind="stable")  # within a text by shingle already
                 value, place = value[order], np.arange(len(text)) - ends[text]
                 listed = (place < _prefix(n, percent, 1)[text]) & (n[text] >= least) & (100 * n[text] > percent * boundary)
                 keys, sets = [value[listed]], [whole[text[listed]]]
@@ -119,21 +127,32 @@ def _keys(size: int, percent: int, boundary: int, frequent: np.ndarray):
 
 
 def choose_boundary(list_length: float, percent: int) -> int:
-    """The largest size at which the pairs of a prefix are no more than the list entries that its shingles would meet."""
+    """The largest size at which sending the pairs of a prefix costs no more than sending its shingles and scanning their lists."""
     n = np.arange(1, 100_000)
     single, double = _prefix(n, percent, 1), _prefix(n, percent, 2)
-    cheaper = double * (double - 1) / 2 <= single * list_length
+    cheaper = ROW_COST * double * (double - 1) / 2 <= single * (ROW_COST + list_length)
     return int(n[cheaper].max(initial=0)) if not cheaper.all() else int(n[-1])
 
 
-def _shingle_lists(size: int):
+def _similar_to_hub(size: int, percent: int):
+    """Rows come by hub, the hub's own text first: (a, b) of the texts similar to it."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hub, own = None, np.zeros(0, np.uint64)
         for batch in batches:
+            a, b, found = batch.column("a").to_pylist(), batch.column("b").to_pylist(), []
             for start, stop, data, offsets in text_blocks(batch.column("text")):
                 text, value = _sets(data, offsets, size)
-                ends = np.concatenate([[0], np.cumsum(np.bincount(text, minlength=stop - start))])
-                yield pa.RecordBatch.from_arrays([batch.column("set").slice(start, stop - start), pa.ListArray.from_arrays(
-                    pa.array(ends, pa.int32()), pa.array(signed(value)))], ["set", "shingles"])
+                ends = np.searchsorted(text, np.arange(stop - start + 1))
+                for k in range(stop - start):
+                    row, shingles = start + k, value[ends[k]:ends[k + 1]]
+                    if a[row] is None:
+                        hub, own = b[row], shingles.copy()
+                    elif hub == b[row] and len(own):
+                        at = np.minimum(np.searchsorted(own, shingles), len(own) - 1)
+                        shared = int((own[at] == shingles).sum())
+                        if 100 * shared >= percent * (len(own) + len(shingles) - shared):
+                            found.append(row)
+            yield batch.select(["a", "b"]).take(pa.array(found, pa.int64()))
     return run
 
 
@@ -145,15 +164,21 @@ def _could_link(a: str, b: str, percent: int) -> Column:
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame, size: int, percent: int) -> DataFrame:
-    """The ``pairs`` (a, b) of sets whose exact similarity suffices."""
+    """The ``pairs`` (a, b) of sets whose exact similarity suffices.
+
+    Texts travel, not shingles: they are smaller.  Those to compare with one b go to the same task,
+    or to several that each get b's text if there are more than HUB_ROWS.
+    """
     pairs = stored(pairs, "candidates")
-    wanted = pairs.select(F.col("a").alias("set")).union(pairs.select("b")).distinct().join(sets.select("set", "doc_id"), "set")
-    lists = stored(docs.join(wanted, "doc_id").select("set", "text").mapInArrow(_shingle_lists(size), "set long, shingles array<long>")
-                   .dropDuplicates(["set"]), "shingle-lists")
-    both = (pairs.join(lists.select(F.col("set").alias("a"), F.col("shingles").alias("x")), "a")
-            .join(lists.select(F.col("set").alias("b"), F.col("shingles").alias("y")), "b")
-            .withColumn("shared", F.size(F.array_intersect("x", "y"))))
-    return stored(both.where(100 * F.col("shared") >= percent * (F.size("x") + F.size("y") - F.col("shared"))).select("a", "b"), "links")
+    hubs = pairs.groupBy("b").agg((F.floor(F.count("*") / HUB_ROWS) + 1).cast("int").alias("shares"))
+    place = sets.select("set", "doc_id")
+    asked = (pairs.join(hubs, "b").join(place, F.col("a") == F.col("set"))
+             .select("doc_id", "a", "b", F.pmod(F.xxhash64("a"), F.col("shares")).cast("int").alias("share")))
+    asked = asked.union(hubs.join(place, F.col("b") == F.col("set")).select(
+        "doc_id", F.lit(None).cast("long").alias("a"), "b", F.explode(F.expr("sequence(0, shares - 1)")).alias("share")))
+    rows = (docs.join(asked, "doc_id").select("a", "b", "share", "text").repartition("b", "share")
+            .sortWithinPartitions("b", "share", F.col("a").asc_nulls_first()))
+    return stored(rows.select("a", "b", "text").mapInArrow(_similar_to_hub(size, percent), "a long, b long"), "links")
 
 
 def link_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -170,13 +195,15 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     sets = stored(rows.where("n > 0 and doc_id is not null").groupBy("set").agg(
         F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("bits").alias("bits")), "distinct-sets")
 
-    often = (seen.where("texts is not null").groupBy("shingle").agg(F.sum("texts").alias("texts")).toPandas())
+    least = max(8, rows.count() // FREQUENT)
+    often = seen.where("texts is not null").groupBy("shingle").agg(F.sum("texts").alias("texts")).where(F.col("texts") >= least)
+    listed = (seen.where("n is null and texts is null").join(often, "shingle", "left_anti")
+              .groupBy("shingle").agg(F.countDistinct("set").alias("n")).agg(F.sum(F.col("n") * F.col("n")) / F.sum("n")).first()[0])
+    boundary = choose_boundary(listed or 1.0, percent)
+    often = often.toPandas()
     frequent = np.zeros(len(often), dtype=[("shingle", np.uint64), ("texts", np.int64)])
     frequent["shingle"], frequent["texts"] = often["shingle"].to_numpy(np.int64).view(np.uint64), often["texts"]
     frequent.sort(order="shingle")
-    listed = (seen.where("n is null and texts is null").groupBy("shingle").agg(F.countDistinct("set").alias("n"))
-              .agg(F.sum(F.col("n") * F.col("n")) / F.sum("n")).first()[0])
-    boundary = choose_boundary(listed or 1.0, percent)
 
     keys = docs.mapInArrow(_keys(size, percent, boundary, frequent), "key long, set long")
     live = keys.groupBy("key").agg(F.min("set").alias("hub"), F.max("set").alias("last")).where("hub < last").select("key", "hub")
@@ -186,9 +213,11 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     def candidates(pairs: DataFrame) -> DataFrame:
         return (pairs.join(info.select(F.col("set").alias("a"), F.col("x").alias("of_a")), "a")
                 .join(info.select(F.col("set").alias("b"), F.col("x").alias("of_b")), "b")
-                .where(_could_link("of_a", "of_b", percent)).select("a", "b"))
-    to_hub = candidates(members.where("set != hub").select(F.col("set").alias("a"), F.col("hub").alias("b")).distinct())
-    links = _verified(to_hub.groupBy("a").agg(F.min("b").alias("b")), docs, sets, size, percent)
+                .where(_could_link("of_a", "of_b", percent)).drop("of_a", "of_b"))
+    to_hub = candidates(members.where("set != hub").select(F.col("set").alias("a"), F.col("hub").alias("b"))
+                        .groupBy("a", "b").agg(F.count("*").alias("keys")))
+    best = to_hub.groupBy("a").agg(F.max(F.struct("keys", "b")).alias("x")).select("a", "x.b")
+    links = _verified(best, docs, sets, size, percent)
 
     groups = connected(links)
     placed = members.join(groups, F.col("set") == F.col("node"), "left").select("key", "set", F.coalesce("root", "set").alias("root"))
