@@ -15,8 +15,8 @@ import pyarrow as pa
 
 #: Bytes that separate words: space, tab, line feed, vertical tab, form feed, carriage return.
 SEPARATORS = b" \t\n\x0b\x0c\r"
-#: Texts are hashed in blocks of about this many bytes, so memory does not follow the batch size.
-BLOCK_BYTES = 4 << 20
+#: Texts are hashed in blocks of about this many bytes and at most so many rows, so memory does not follow the batch size.
+BLOCK_BYTES, BLOCK_ROWS = 4 << 20, 2048
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _RANDOM = np.random.Generator(np.random.PCG64(20240229)).integers(1, 2**63, 256, dtype=np.uint64)
@@ -84,6 +84,7 @@ def text_blocks(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndar
     row = 0
     while row < len(texts):
         stop = max(row + 1, int(np.searchsorted(bounds, bounds[row] + BLOCK_BYTES, "right")) - 1)
+        stop = min(stop, row + BLOCK_ROWS)
         yield row, stop, data[bounds[row]:bounds[stop]], bounds[row:stop + 1] - bounds[row]
         row = stop
 

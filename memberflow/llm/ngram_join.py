@@ -34,6 +34,8 @@ from memberflow.llm.storage import stored
 FREQUENT = 8192
 #: A row sent to another task costs about as much as comparing this many list entries.
 ROW_COST = 8
+#: Each set keeps, for so many classes of shingles, whether it has an odd number of them.
+PARITY_BITS = 4096
 #: Texts compared with one other in the same task, on average.
 HUB_ROWS = 1000
 #: One in so many shingles is sampled to measure how long inverted lists are.
@@ -81,10 +83,10 @@ def _describe(size: int, percent: int):
                 ends = np.concatenate([[0], np.cumsum(n)])
                 sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(value + np.uint64(77)), dtype=np.uint64)])
                 whole = combine(sums[ends[1:]] - sums[ends[:-1]], n)
-                parity = np.bincount(text * 256 + (value >> np.uint64(40)).astype(np.int64), minlength=256 * (stop - start)) % 2
+                parity = np.bincount(text * PARITY_BITS + (value % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS * (stop - start)) % 2
                 bits = np.packbits(parity.astype(np.uint8).reshape(-1, 64), axis=1, bitorder="little").view("<i8").ravel()
                 yield rows(stop - start, doc_id=batch.column("doc_id").slice(start, stop - start), set=pa.array(signed(whole)),
-                           n=pa.array(n), bits=pa.ListArray.from_arrays(pa.array(np.arange(0, len(bits) + 1, 4), pa.int32()), pa.array(bits)))
+                           n=pa.array(n), bits=pa.ListArray.from_arrays(pa.array(np.arange(0, len(bits) + 1, PARITY_BITS // 64), pa.int32()), pa.array(bits)))
                 shingle, texts = np.unique(value, return_counts=True)
                 often = texts > 1
                 yield rows(often.sum(), shingle=pa.array(signed(shingle[often])), texts=pa.array(texts[often]))
@@ -159,7 +161,8 @@ def _similar_to_hub(size: int, percent: int):
 def _could_link(a: str, b: str, percent: int) -> Column:
     """Sizes and parity bits allow the similarity: differing bits never outnumber the shingles that only one set has."""
     n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
-    differ = sum((F.bit_count(F.get(f"{a}.bits", F.lit(i)).bitwiseXOR(F.get(f"{b}.bits", F.lit(i)))) for i in range(4)), F.lit(0))
+    differ = F.aggregate(F.zip_with(F.col(f"{a}.bits"), F.col(f"{b}.bits"), lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+                         F.lit(0), lambda sum_, x: sum_ + x)
     return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & (differ * (100 + percent) <= (n + m) * (100 - percent))
 
 
