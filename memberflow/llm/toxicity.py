@@ -69,15 +69,19 @@ class ToxicityModel:
 
 
 def _bags(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text, bucket and share in the text's average, for each distinct bucket of each text."""
+    """Text, bucket and share in the text's average, for each distinct bucket of each text; rare buckets left out."""
     parts = []
-    row = 0
     for start, stop, data, offsets in text_blocks(texts):
         found = list(features(data, offsets))
         keys = np.concatenate([t * BUCKETS + b for t, b in found]) if found else np.zeros(0, np.int64)
         keys, count = np.unique(keys, return_counts=True)
         text = keys // BUCKETS
-        parts.append((text + start, keys % BUCKETS, count / (np.bincount(text, count, minlength=stop - start)[text] + NEUTRAL)))
+        share = count / (np.bincount(text, count, minlength=stop - start)[text] + NEUTRAL)
+        parts.append(((text + start).astype(np.int32), (keys % BUCKETS).astype(np.int32), share.astype(np.float32)))
+    common = sum(np.bincount(bucket, minlength=BUCKETS) for _, bucket, _ in parts) >= LEAST_TEXTS
+    for i, part in enumerate(parts):
+        kept = common[part[1]]
+        parts[i] = tuple(x[kept] for x in part)
     return tuple(np.concatenate(p) for p in zip(*parts))
 
 
@@ -85,11 +89,11 @@ def train(texts: pa.Array, toxic: np.ndarray, steps: int = STEPS) -> ToxicityMod
     """Gradient descent with per-parameter steps over small batches; the same rows give the same model."""
     r = np.random.default_rng(7)
     text, bucket, share = _bags(texts)
-    common = (np.bincount(bucket, minlength=BUCKETS) >= LEAST_TEXTS)[bucket]
-    text, bucket, share = text[common], bucket[common], share[common]
     bounds = np.searchsorted(text, np.arange(len(toxic) + 1))
-    used, bucket = np.unique(bucket, return_inverse=True)
-    share = share.astype(np.float32)[:, None]
+    used = np.flatnonzero(np.bincount(bucket, minlength=BUCKETS))
+    place = np.zeros(BUCKETS, dtype=np.int32)
+    place[used] = np.arange(len(used))
+    bucket, share = place[bucket], share[:, None]
     embedding = r.normal(0, 0.1, (len(used), SIZE)).astype(np.float32)
     softmax, bias = r.normal(0, 0.5, SIZE).astype(np.float32), 0.0
     seen_softmax, seen_bias = 1e-8, 1e-8
@@ -110,7 +114,7 @@ def train(texts: pa.Array, toxic: np.ndarray, steps: int = STEPS) -> ToxicityMod
             # all n-grams of a text are pushed along the softmax direction by their share
             push = np.bincount(ids, w[:, 0] * error[doc], minlength=len(used)).astype(np.float32)
             step = average.T @ error / len(batch)
-            embedding -= np.outer(RATE * push, softmax)
+            embedding -= np.outer(np.float32(RATE) * push, softmax)
             seen_softmax += float(step @ step)
             softmax -= 0.05 * step / np.sqrt(seen_softmax)
             seen_bias += float(error.mean()) ** 2
