@@ -5,8 +5,9 @@ both (a change), or a position of the longer (an insertion).  So lines emit thei
 variants as hashed keys, and equal keys meet.
 
 A line has as many variants as characters, yet an edit leaves all but one segment of the line
-untouched.  Lines therefore first compare everything but a segment: with 2 segments to find the
-few lines with any neighbour, then with 32, and only the remaining segment's variants are built.
+untouched.  So lines first meet by the hashes of everything but one half.  Few lines share such a
+hash; only their texts are fetched.  They then meet by everything but a small segment of the other
+half, and only that segment's variants are built.
 """
 
 from __future__ import annotations
@@ -21,21 +22,33 @@ LEAST_CHARS = 20
 COARSE, FINE = 2, 32
 
 
-def _outer_keys(line: Column, segments: int) -> Column:
-    """(key, start, length of the inside) for each way to leave one segment out.
+def _outside(line: Column, segments: int, x: Column) -> Column:
+    """(x, key, start, length of the inside) of a line without one segment; the key stands for all the rest.
 
     Lines one edit apart share the longer one's length class, so each line is keyed in its own
-    class and the next.  Everything before the segment is counted from the left, the rest from the right.
+    class (x below ``segments``) and the next (x from ``segments``).  Everything before the segment
+    is counted from the left, the rest from the right.
     """
     n = F.length(line)
+    j, size = x % segments, n + F.floor(x / segments).cast("int")
+    left = F.floor(size * j / segments).cast("int")
+    right = (size - F.floor(size * (j + 1) / segments)).cast("int")
+    key = F.xxhash64(size, j, F.substring(line, F.lit(1), left), F.right(line, right))
+    return F.struct(x.alias("x"), key.alias("key"), (left + 1).alias("start"), (n - left - right).alias("inside"))
 
-    def outside(x: Column) -> Column:
-        j, size = x % segments, n + F.floor(x / segments).cast("int")
-        left = F.floor(size * j / segments).cast("int")
-        right = (size - F.floor(size * (j + 1) / segments)).cast("int")
-        key = F.xxhash64(size, j, F.substring(line, F.lit(1), left), F.right(line, right))
-        return F.struct(key.alias("key"), (left + 1).alias("start"), (n - left - right).alias("inside"))
-    return F.transform(F.sequence(F.lit(0), F.lit(2 * segments - 1)), outside)
+
+def _halves(line: Column) -> Column:
+    """The keys of a line without either half, in both length classes, by x; none for a short line."""
+    return F.when(F.length(line) >= LEAST_CHARS, F.transform(
+        F.sequence(F.lit(0), F.lit(2 * COARSE - 1)), lambda x: _outside(line, COARSE, x)["key"])).otherwise(
+            F.array().cast("array<bigint>"))
+
+
+def _segments(line: Column, half: Column) -> Column:
+    """The keys of a line without each small segment of the half that ``half`` leaves out."""
+    per_half = FINE // COARSE
+    first = (F.floor(half / COARSE) * FINE + half % COARSE * per_half).cast("int")
+    return F.transform(F.sequence(first, first + per_half - 1), lambda x: _outside(line, FINE, x))
 
 
 def _shared(rows: DataFrame) -> DataFrame:
@@ -44,49 +57,51 @@ def _shared(rows: DataFrame) -> DataFrame:
     return rows.join(keys, "key")
 
 
-def near_lines(lines: DataFrame) -> DataFrame:
-    """For distinct ``lines`` (hash, line, doc_id, line_no: its first place): each that has an earlier neighbour."""
-    lines = lines.where(F.length("line") >= LEAST_CHARS)
-    some = _shared(lines.select("hash", F.explode(_outer_keys(F.col("line"), COARSE)["key"]).alias("key"))).select("hash").distinct()
-    lines = stored(lines.join(some, "hash"), "half-equal-lines")
-    fine = _shared(lines.select("hash", "doc_id", "line_no", "line", F.explode(_outer_keys(F.col("line"), FINE)).alias("x"))
-                   .select("hash", "doc_id", "line_no", "line", "x.*"))
-    inside = F.substring("line", F.col("start"), F.col("inside"))
-    fine = fine.withColumn("inside_text", inside)
+def near_lines(heads: DataFrame, lines: DataFrame) -> DataFrame:
+    """The hashes of distinct lines that have an earlier neighbour.
+
+    ``heads`` holds each distinct line's hash, first place (doc_id, line_no) and ``halves``;
+    ``lines`` the texts of all places.
+    """
+    place = ["doc_id", "line_no", "hash"]
+    half_equal = stored(_shared(heads.select(*place, F.posexplode("halves").alias("half", "key"))).drop("key"), "half-equal-lines")
+    texts = stored(lines.select(*place, "line").join(half_equal.select(*place).distinct(), place).distinct(), "half-equal-texts")
+    fine = stored(_shared(half_equal.join(texts, place).select(*place, F.explode(_segments(F.col("line"), F.col("half"))).alias("s"))
+                          .select(*place, "s.*")), "equal-but-a-segment")
+    fine = fine.join(texts, place).withColumn("inside_text", F.substring("line", F.col("start"), F.col("inside"))).drop("line")
     deleted = F.transform(F.expr("sequence(1, greatest(inside, 1))"), lambda i: F.struct(i.alias("at"), F.concat(
         F.substring(F.col("inside_text"), F.lit(1), i - 1), F.substring(F.col("inside_text"), i + 1, F.col("inside"))).alias("rest")))
-    variants = (fine.where("inside > 0").withColumn("v", F.explode(deleted))
-                .select("hash", "doc_id", "line_no", "line", "key", "inside", "v.*"))
-    place = F.struct("doc_id", "line_no", "line")
+    variants = fine.where("inside > 0").withColumn("v", F.explode(deleted)).select(*place, "key", "inside", "v.*")
     # a change: both lines lack the same position
-    changed = variants.withColumn("variant", F.xxhash64("key", "inside", "at", "rest"))
+    changed = variants.select(*place, F.xxhash64("key", "inside", "at", "rest").alias("variant"))
     # an insertion: the longer line lacks a position, the shorter none
-    longer = variants.withColumn("variant", F.xxhash64("key", "rest"))
-    shorter = fine.withColumn("variant", F.xxhash64("key", "inside_text"))
+    longer = variants.select(*place, F.xxhash64("key", "rest").alias("variant"))
+    shorter = fine.select(*place, F.xxhash64("key", "inside_text").alias("variant"))
 
     def earliest(of: DataFrame, among: DataFrame) -> DataFrame:
-        first = among.groupBy("variant").agg(F.min(place).alias("first"))
-        return of.join(first, "variant").select("hash", "doc_id", "line_no", "line", "first")
-    found = earliest(changed, changed).union(earliest(longer, shorter)).union(earliest(shorter, longer))
-    return (found.where((F.struct("doc_id", "line_no") > F.struct("first.doc_id", "first.line_no"))
-                        & (F.levenshtein("line", "first.line", 1).between(0, 1))).select("hash").distinct())
+        first = among.groupBy("variant").agg(F.min(F.struct(*place)).alias("first"))
+        return of.join(first, "variant").where(F.struct("doc_id", "line_no") > F.struct("first.doc_id", "first.line_no"))
+    pairs = earliest(changed, changed).union(earliest(longer, shorter)).union(earliest(shorter, longer)).drop("variant").distinct()
+    earlier = texts.select(F.struct(*place).alias("first"), F.col("line").alias("first_line"))
+    return (pairs.join(texts, place).join(earlier, "first")
+            .where(F.levenshtein("line", "first_line", 1).between(0, 1)).select("hash").distinct())
 
 
 def removed_lines(docs: DataFrame) -> DataFrame:
     """doc_id, removed: the numbers (from 0) of the lines to drop from each document that has any."""
     blank = F.trim(F.translate(F.col("line"), "\t\x0b\x0c\r", "    ")) == ""
-    lines = (docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).where(~blank)
-             .withColumn("hash", F.xxhash64("line")).withColumn("check", F.xxhash64(F.lit(5), "line")))
-    places = lines.select("doc_id", "line_no", "hash", "check", "line")
-    first = places.groupBy("hash", "check").agg(F.min("doc_id").alias("first_doc"))
-    known = stored(places.drop("line").join(first, ["hash", "check"]), "line-places")
-    # the first place of a line: its smallest line number in its first document
-    heads = (known.where("doc_id <=> first_doc").groupBy("hash", "check")
-             .agg(F.min("doc_id").alias("doc_id"), F.min("line_no").alias("line_no")))
-    near = near_lines(places.join(heads.drop("hash", "check"), ["doc_id", "line_no"]).drop("check"))
-    again = (known.join(heads.select("hash", "check", F.col("line_no").alias("head_line")), ["hash", "check"])
-             .join(near.withColumn("near", F.lit(True)), "hash", "left")
-             .where("near or doc_id > first_doc or line_no > head_line"))
+    lines = (docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+             .where(~blank).withColumn("hash", F.xxhash64("line")))
+    places = stored(lines.select("doc_id", "line_no", "hash", F.xxhash64(F.lit(5), "line").alias("check"),
+                                 _halves(F.col("line")).alias("halves")), "line-places")
+    heads = stored(places.groupBy("hash", "check").agg(F.min(F.struct("doc_id", "line_no", "halves")).alias("head"), F.count("*").alias("n"))
+                   .select("hash", "check", "head.*", "n"), "distinct-lines")
+    near = near_lines(heads, lines).withColumn("near", F.lit(True))
+    # lines that stand once and have no neighbour stay, so only the others meet their places again
+    gone = (heads.join(near, "hash", "left").where("near or n > 1")
+            .select("hash", "check", F.col("doc_id").alias("head_doc"), F.col("line_no").alias("head_line"), "near"))
+    again = (places.select("doc_id", "line_no", "hash", "check").join(gone, ["hash", "check"])
+             .where("near or doc_id > head_doc or line_no > head_line"))
     return again.groupBy("doc_id").agg(F.collect_set("line_no").alias("removed"))
 
 
