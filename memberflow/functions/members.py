@@ -84,7 +84,7 @@ def member_id_for_seq(seq: Column, namespace: str = "member:") -> Column:
 
 
 def goal_codes_array(codes: Sequence[str] = GOAL_CODES) -> Column:
-    return F.array(*[F.lit(c) for c in codes])
+    return F.array(*[F.lit(c) for c in codes]).cast("array<string>")
 
 
 def goals_unknown(goals: Column, codes: Sequence[str] = GOAL_CODES) -> Column:

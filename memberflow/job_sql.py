@@ -361,7 +361,7 @@ accepted_onb AS (SELECT onb.canon AS id, {goals_clean_sql('g.goals')} AS goals
 onboarded AS (
   SELECT id, goals FROM accepted_onb
   UNION ALL
-  SELECT id, list_filter(string_split(goals, ','), lambda t: t <> '') FROM member_store
+  SELECT id, list_distinct(list_transform(string_split(goals, ','), lambda t: trim(t, ' ' || chr(9) || chr(10) || chr(13)))) FROM member_store
   WHERE status = 'ONBOARDED' AND id NOT IN (SELECT id FROM accepted_onb)),
 per_goal AS (SELECT g AS goal, count(*) AS members FROM (SELECT unnest(goals) AS g FROM onboarded) GROUP BY 1)
 SELECT c.goal, c.label, c.position, coalesce(p.members, 0) AS members

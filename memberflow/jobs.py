@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from memberflow.functions import members as M
+from memberflow.functions.members import clean_goal_set
 from memberflow.functions.messages import outcome_status, rejection_detail
 from memberflow.functions.text import utf16_units
 from memberflow.operators import audit, conversations, sketches, upsert, views
@@ -327,7 +328,7 @@ def member_goal_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     counted with a grouped count; the five-row catalog adds labels.
     """
     members = _members_after_replay(spark, tables_dir).filter(F.col("status") == "ONBOARDED")
-    per_goal = (members.select(F.explode(F.split(F.col("goals"), ",")).alias("goal"))
+    per_goal = (members.select(F.explode(clean_goal_set(S.goal_tokens(F.col("goals")), goal_codes(spark, tables_dir))).alias("goal"))
                 .groupBy("goal").agg(F.count("*").alias("members")))
     catalog = read_table(spark, tables_dir, "goal_catalog")
     return (catalog.join(per_goal, "goal", "left")
@@ -650,20 +651,30 @@ def conversation_followups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return conversations.followups(extract_intents_by_rules(spark, tables_dir))
 
 
-def chat_intake_to_members(spark: SparkSession, tables_dir: str, model: conversations.IntentModel | None = None,
-                           as_of: dt.datetime | None = None, out_dir: str | None = None) -> DataFrame:
-    """Chat transcripts to members end to end: extract, follow up, register and onboard.
+def run_chat_intake(spark: SparkSession, tables_dir: str, out_dir: str, model: conversations.IntentModel | None = None,
+                    as_of: dt.datetime | None = None) -> dict[str, DataFrame]:
+    """Chat transcripts to members: writes intents, tasks, outcomes, the member table and the events under ``out_dir``.
 
-    The model's intents are written once to the work folder, so the model
-    runs once per user turn however many steps read them.
+    Intents and tasks are written before they are used, so the model runs once per user turn
+    however many steps read them.
     """
-    codes = goal_codes(spark, tables_dir)
+    codes, store = goal_codes(spark, tables_dir), read_table(spark, tables_dir, "member_store")
+
+    def written(df: DataFrame, name: str) -> DataFrame:
+        df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{out_dir}/{name}")
     context = conversations.conversation_context(read_table(spark, tables_dir, "chat_turns"))
-    path = f"{_out(spark, 'chat_intake_to_members', out_dir)}/intents"
-    conversations.extract_intents_with_model(context, model or conversations.keyword_model, codes) \
-        .write.mode("overwrite").parquet(path)
-    with Reuse() as reuse:
-        outcome = chat.intake_from_intents(spark.read.parquet(path), read_table(spark, tables_dir, "member_store"),
-                                           F.lit(as_of or DEFAULT_CHAT_AS_OF).cast("timestamp"), codes, reuse=reuse)
-        outcome.write.mode("overwrite").parquet(path + "_outcome")
-    return spark.read.parquet(path + "_outcome")
+    found = written(conversations.extract_intents_with_model(context, model or conversations.keyword_model, codes), "intents")
+    complete = conversations.first_complete_intents(found)
+    tasks = written(chat.intake_tasks(complete, store, F.lit(as_of or DEFAULT_CHAT_AS_OF).cast("timestamp"), codes), "tasks")
+    ledger = intents.intent_ledger(tasks)
+    event_log.write_events(replay.events_from_ledger(ledger), f"{out_dir}/events", batch_id=0)
+    return {"outcomes": written(chat.intake_outcomes(found, complete, tasks), "outcomes"),
+            "members": written(replay.members_from_ledger(store, ledger), "members"),
+            "events": event_log.read_events(spark, f"{out_dir}/events")}
+
+
+def chat_intake_to_members(spark: SparkSession, tables_dir: str, model: conversations.IntentModel | None = None,
+                           as_of: dt.datetime | None = None, out_dir: str | None = None) -> DataFrame:
+    """Chat transcripts to members end to end: extract, follow up, register and onboard (tables written)."""
+    return run_chat_intake(spark, tables_dir, _out(spark, "chat_intake_to_members", out_dir), model, as_of)["outcomes"]

@@ -16,13 +16,17 @@ carrying values forward.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
+from operator import or_
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from memberflow.functions.members import goal_codes_array
 from memberflow.functions.messages import followup_question
 from memberflow.functions.text import python_strip
 from memberflow.schemas import GOAL_CODES
@@ -113,15 +117,18 @@ def session_turns_flat(turns: DataFrame) -> DataFrame:
 EMAIL_IN_TEXT = r"[\p{L}\p{N}._%+\-]+@[\p{L}\p{N}\-]+(?:\.[\p{L}\p{N}\-]+)*\.\p{L}{2,}"
 #: Dates written year first: 1990-04-12, 1990/4/12, 1990.04.12.
 DATE_IN_TEXT = r"\b((?:19|20)[0-9]{2})[-/.]([0-9]{1,2})[-/.]([0-9]{1,2})\b"
-#: A name introduced by a phrase; the name is up to four capitalised words.
+#: Lower-case words inside names, as in "Maria de la Cruz".
+NAME_PARTICLES = "de|del|della|di|da|do|dos|das|du|la|le|van|von|der|den|ter|ten|bin|bint|ibn|al|el|af|av|zu|zur"
+#: A name introduced by a phrase: capitalised words, with particles before any of them.
 _NAME_WORD = r"[\p{Lu}\p{Lt}\p{Lo}][\p{L}\p{M}'\-]*"
+_PARTICLES = rf"(?:(?:{NAME_PARTICLES})\s+)*"
 _NOT_A_NAME = r"(?!(?:Write|Email|E-mail|DOB|Name|My|I|Thanks|Please)\b)"
 NAME_IN_TEXT = (r"(?:[Mm]y name is|[Nn]ame:|[Nn]ame is|I'm|I am|[Cc]all me|[Tt]his is)\s+"
-                rf"({_NOT_A_NAME}{_NAME_WORD}(?:\s+{_NOT_A_NAME}{_NAME_WORD}){{0,3}})")
+                rf"({_PARTICLES}{_NOT_A_NAME}{_NAME_WORD}(?:\s+{_PARTICLES}{_NOT_A_NAME}{_NAME_WORD})*)")
 
-#: A turn that is nothing but a name (one to four capitalised words), as when answering "your name?".
+#: A turn that is nothing but a name, as when answering "your name?".
 _GREETING = r"(?!(?i:hi|hello|hey|yo|thanks|thank|ok|okay|sure|yes|no|exit|bye|good|great)\b)"
-BARE_NAME = rf"\A{_GREETING}({_NAME_WORD}(?:\s+{_NAME_WORD}){{0,3}})\z"
+BARE_NAME = rf"\A{_GREETING}({_PARTICLES}{_NAME_WORD}(?:\s+{_PARTICLES}{_NAME_WORD})*)\z"
 
 #: Plain-language phrases for each goal code (matched on lower-cased text).
 GOAL_PHRASES = {
@@ -133,19 +140,26 @@ GOAL_PHRASES = {
 }
 
 
-def extract_turn_facts(text: Column) -> dict[str, Column]:
-    """Facts stated in one user turn: email, ISO birth date, name and goal flags."""
+def goal_phrases(code: str) -> str:
+    """The phrases of a goal code; a code without any is found by its own words."""
+    return GOAL_PHRASES.get(code) or re.escape(code.lower()).replace("_", "[ _]")
+
+
+def extract_turn_facts(text: Column, codes: Sequence[str] = GOAL_CODES) -> dict[str, Column]:
+    """Facts stated in one user turn: email, ISO birth date, goal flags, and a name, introduced or standing alone.
+
+    A turn that states a goal is never a name standing alone.
+    """
     email = F.nullif(F.regexp_extract(text, EMAIL_IN_TEXT, 0), F.lit(""))
     y, m, d = (F.regexp_extract(text, DATE_IN_TEXT, i) for i in (1, 2, 3))
     iso = F.concat_ws("-", y, F.lpad(m, 2, "0"), F.lpad(d, 2, "0"))
     dob = F.when((y != "") & F.try_to_date(iso, "yyyy-MM-dd").isNotNull(), iso)
-    name = F.coalesce(F.nullif(F.regexp_extract(text, NAME_IN_TEXT, 1), F.lit("")),
-                      F.nullif(F.regexp_extract(text, BARE_NAME, 1), F.lit("")))
     lowered = F.lower(text)
-    facts = {"email": email, "date_of_birth": dob, "full_name": name}
-    for code, phrases in GOAL_PHRASES.items():
-        facts[f"goal_{code}"] = lowered.rlike(rf"\b(?:{phrases})")
-    return facts
+    goals = {f"goal_{code}": lowered.rlike(rf"\b(?:{goal_phrases(code)})") for code in codes}
+    states_goal = reduce(or_, goals.values(), F.lit(False))
+    return {"email": email, "date_of_birth": dob,
+            "introduced": F.nullif(F.regexp_extract(text, NAME_IN_TEXT, 1), F.lit("")),
+            "bare": F.when(~states_goal, F.nullif(F.regexp_extract(text, BARE_NAME, 1), F.lit(""))), **goals}
 
 
 def missing_fields(full_name: Column, email: Column, goals: Column) -> Column:
@@ -160,23 +174,24 @@ def extract_intents_by_rules(turns: DataFrame, codes: Sequence[str] = GOAL_CODES
     """The intent after each user turn, from fixed text rules.
 
     Each user turn is matched once; the latest email, name and birth date
-    carry forward and goals accumulate, with running window aggregates.
+    carry forward (an introduced name before one that stood alone) and goals accumulate, with running window aggregates.
     Returns ``conv_id, turn, full_name, email, goals, date_of_birth,
     missing_info``.  The rules are simpler than a language model and only
     find what is stated plainly.
     """
     kept = session_turns(turns).filter(~F.col("after_stop") & F.col("is_user"))
-    facts = extract_turn_facts(F.col("text"))
+    facts = extract_turn_facts(F.col("text"), codes)
     staged = kept.select("conv_id", "turn", *[c.alias(n) for n, c in facts.items()])
     w = _running()
     carried = staged.select(
         "conv_id", "turn",
-        F.last("full_name", ignorenulls=True).over(w).alias("full_name"),
+        F.coalesce(F.last("introduced", ignorenulls=True).over(w),
+                   F.last("bare", ignorenulls=True).over(w)).alias("full_name"),
         F.last("email", ignorenulls=True).over(w).alias("email"),
         F.last("date_of_birth", ignorenulls=True).over(w).alias("date_of_birth"),
         *[F.max(F.col(f"goal_{c}").cast("int")).over(w).alias(f"goal_{c}") for c in codes],
     )
-    goals = F.array_compact(F.array(*[F.when(F.col(f"goal_{c}") > 0, F.lit(c)) for c in codes]))
+    goals = F.array_compact(F.array(*[F.when(F.col(f"goal_{c}") > 0, F.lit(c)) for c in codes]).cast("array<string>"))
     return (carried.withColumn("goals", goals)
             .select("conv_id", "turn", "full_name", "email", "goals", "date_of_birth",
                     missing_fields(F.col("full_name"), F.col("email"), F.col("goals")).alias("missing_info")))
@@ -211,7 +226,7 @@ def extract_intents_with_model(context: DataFrame, model: IntentModel,
     # Only strict JSON objects count as answers; anything else leaves every field empty.
     strict = F.coalesce(F.schema_of_variant(F.try_parse_json(F.col("answer"))).startswith("OBJECT"), F.lit(False))
     parsed = answered.withColumn("intent", F.when(strict, F.from_json(F.col("answer"), INTENT_SCHEMA)))
-    known = F.array(*[F.lit(c) for c in codes])
+    known = goal_codes_array(codes)
     goals = F.filter(F.coalesce(F.col("intent.goals"), F.array().cast("array<string>")),
                      lambda g: g.isNotNull() & F.array_contains(known, g))
     ordered = F.filter(known, lambda c: F.array_contains(goals, c))
@@ -232,11 +247,10 @@ def keyword_model(histories: list[list[dict]]) -> list[str]:
     It answers in the model's JSON format, so it can drive
     :func:`extract_intents_with_model` where no model is reachable.
     """
-    import re
-
     email_re = re.compile(r"[\w.%+\-]+@[\w\-]+(?:\.[\w\-]+)*\.[^\W\d_]{2,}")
     date_re = re.compile(r"\b((?:19|20)\d{2})[-/.](\d{1,2})[-/.](\d{1,2})\b")
-    name_re = re.compile(r"(?:[Mm]y name is|[Nn]ame:|I'm|I am|[Cc]all me)\s+([A-Z][\w'\-]*(?:\s+[A-Z][\w'\-]*){0,3})")
+    name_re = re.compile(r"(?:[Mm]y name is|[Nn]ame:|I'm|I am|[Cc]all me)\s+"
+                         rf"({_PARTICLES}[A-Z][\w'\-]*(?:\s+{_PARTICLES}[A-Z][\w'\-]*)*)")
     answers = []
     for history in histories:
         intent = {"full_name": None, "email": None, "goals": [], "date_of_birth": None}

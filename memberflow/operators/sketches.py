@@ -5,17 +5,12 @@
   top-k merged in one small final step.
 * :func:`approx_distinct` is HyperLogLog++ (``approx_count_distinct``): one
   fixed-size register array per task, merged, with no shuffle of the keys.
-* :func:`heavy_hitters` is a Misra-Gries summary per partition, merged by
-  summing: every key with a share of at least ``1/capacity`` of the rows is
-  kept, and each estimate is low by at most ``rows / (capacity + 1)``.  No
-  key is shuffled, only the summaries (at most ``capacity`` rows per task).
+* :func:`heavy_hitters` keeps the keys with a large share of the rows, from a
+  grouped count (partially aggregated, so a hot key costs one row per task).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,34 +29,7 @@ def approx_distinct(df: DataFrame, key: str, rsd: float = 0.01) -> DataFrame:
     return df.agg(F.approx_count_distinct(key, rsd).cast("double").alias("distinct_emails"))
 
 
-def _misra_gries(batches: Iterator[pd.DataFrame], key: str, capacity: int) -> Iterator[pd.DataFrame]:
-    counters: pd.Series = pd.Series(dtype="int64")
-    for batch in batches:
-        counts = batch[key].value_counts(dropna=True)
-        counters = counters.add(counts, fill_value=0)
-        if len(counters) > capacity:
-            # Merging summaries: subtract the (capacity+1)-th largest count.
-            cut = counters.nlargest(capacity + 1).iloc[-1]
-            counters = counters[counters > cut] - cut
-    if len(counters):
-        yield pd.DataFrame({key: counters.index.astype(str), "count": counters.values.astype("int64")})
-
-
-def heavy_hitters(df: DataFrame, key: str, min_share: float, capacity: int = 5000) -> DataFrame:
-    """Keys holding at least ``min_share`` of the rows, with estimated counts.
-
-    Each partition keeps a Misra-Gries summary of at most ``capacity``
-    counters; summing the summaries gives per-key estimates that are low by
-    at most ``N / (capacity + 1)`` (N the row count).  Keys whose estimate is
-    at least ``min_share * N`` are reported.  ``capacity`` must exceed
-    ``1 / min_share`` for the guarantee; the default keeps the error far below
-    the share.
-    """
-    if capacity * min_share <= 1:
-        raise ValueError("capacity must exceed 1 / min_share")
-    rows = df.select(F.col(key).cast("string").alias(key)).filter(F.col(key).isNotNull())
-    summaries = rows.mapInPandas(lambda it: _misra_gries(it, key, capacity), schema=f"{key} string, count long")
-    estimates = summaries.groupBy(key).agg(F.sum("count").alias("requests"))
-    total = rows.select(F.count("*")).scalar()
-    return (estimates.filter(F.col("requests") >= total * F.lit(min_share))
-            .select(key, F.col("requests").cast("double").alias("requests")))
+def heavy_hitters(df: DataFrame, key: str, min_share: float) -> DataFrame:
+    """Keys holding at least ``min_share`` of the rows with a key, and how many they hold."""
+    counts = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").cast("double").alias("requests"))
+    return counts.filter(F.col("requests") >= counts.select(F.sum("requests")).scalar() * F.lit(min_share))

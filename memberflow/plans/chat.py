@@ -10,14 +10,13 @@ order, so each task takes ``seq`` from ``conv_id`` and ``ts`` from an
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from memberflow.operators import conversations as C
 from memberflow.plans.intents import intent_tasks
-from memberflow.plans.reuse import no_reuse
 from memberflow.schemas import GOAL_CODES
 
 #: Id namespace of members created from chat transcripts.
@@ -38,21 +37,19 @@ def chat_intake(turns: DataFrame, store: DataFrame, model: C.IntentModel, as_of:
     return intake_from_intents(intents, store, as_of, codes, namespace)
 
 
-def intake_from_intents(intents: DataFrame, store: DataFrame, as_of: Column, codes: Sequence[str] = GOAL_CODES,
-                        namespace: str = CHAT_NAMESPACE,
-                        reuse: Callable[[DataFrame], DataFrame] = no_reuse) -> DataFrame:
-    """The intake after extraction: hand on first complete intents, follow up on the rest.
-
-    The first complete intents are read by four branches; ``reuse`` keeps them.
-    """
-    complete = reuse(C.first_complete_intents(intents))
+def intake_tasks(complete: DataFrame, store: DataFrame, as_of: Column, codes: Sequence[str] = GOAL_CODES,
+                 namespace: str = CHAT_NAMESPACE) -> DataFrame:
+    """The agent task of each conversation's complete intent; ``seq`` is the conversation."""
     messages = complete.select(
         F.col("conv_id").alias("seq"), as_of.alias("ts"),
         F.concat(F.lit("chat-"), F.col("conv_id").cast("string")).alias("task_id"),
-        C.intent_body(F.col("full_name"), F.col("email"), F.col("goals"), F.col("date_of_birth")).alias("body"),
-        F.col("turn").alias("_turn"))
-    tasks = intent_tasks(messages.drop("_turn"), store, codes, namespace).withColumnRenamed("seq", "conv_id")
-    done = tasks.join(complete.select("conv_id", "turn"), "conv_id").select(
+        C.intent_body(F.col("full_name"), F.col("email"), F.col("goals"), F.col("date_of_birth")).alias("body"))
+    return intent_tasks(messages, store, codes, namespace)
+
+
+def intake_outcomes(intents: DataFrame, complete: DataFrame, tasks: DataFrame) -> DataFrame:
+    """One row per conversation: its task's result, or its last follow-up."""
+    done = tasks.withColumnRenamed("seq", "conv_id").join(complete.select("conv_id", "turn"), "conv_id").select(
         "conv_id", "turn", "state", "member_id", "member_status", "error_code",
         F.lit(None).cast("string").alias("followup"))
     open_turns = C.followups(intents).join(complete.select("conv_id"), "conv_id", "left_anti")
@@ -62,3 +59,10 @@ def intake_from_intents(intents: DataFrame, store: DataFrame, as_of: Column, cod
                        F.lit(None).cast("string").alias("member_id"), F.lit(None).cast("string").alias("member_status"),
                        F.lit(None).cast("string").alias("error_code"), "followup"))
     return done.unionByName(pending)
+
+
+def intake_from_intents(intents: DataFrame, store: DataFrame, as_of: Column, codes: Sequence[str] = GOAL_CODES,
+                        namespace: str = CHAT_NAMESPACE) -> DataFrame:
+    """The intake after extraction: hand on first complete intents, follow up on the rest."""
+    complete = C.first_complete_intents(intents)
+    return intake_outcomes(intents, complete, intake_tasks(complete, store, as_of, codes, namespace))

@@ -26,6 +26,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # A repeated JSON key is valid; its last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

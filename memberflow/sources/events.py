@@ -1,31 +1,26 @@
 """The durable member event log.
 
-Events are appended per batch into a Parquet table partitioned by
-``event_type`` and ``batch_id``.  Writing a batch replaces exactly that
-batch's partitions (dynamic partition overwrite), so a retried or repeated
-batch never duplicates an event, while events of other batches accumulate.
+Each batch has its own folder, partitioned by ``event_type``.  Writing a batch replaces that
+folder as a whole, so a retried batch neither duplicates events nor leaves old ones behind, while
+events of other batches accumulate.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from memberflow.schemas import MEMBER_EVENTS
+from memberflow.sources.tables import read_or_empty
 
 
 def write_events(events: DataFrame, path: str, batch_id: int) -> None:
     """Append (or rewrite) the events of one batch."""
-    (events.select(*MEMBER_EVENTS.fieldNames()).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("event_type", "batch_id").parquet(path))
+    (events.select(*MEMBER_EVENTS.fieldNames()).write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("event_type").parquet(f"{path}/batch_id={batch_id}"))
 
 
 def read_events(spark: SparkSession, path: str) -> DataFrame:
     """The event log as written, one row per event; empty when nothing was written yet."""
-    try:
-        df = spark.read.parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], MEMBER_EVENTS)
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in MEMBER_EVENTS.fields])
+    schema = T.StructType([*MEMBER_EVENTS.fields, T.StructField("batch_id", T.LongType())])
+    return read_or_empty(spark, path, schema).select(*MEMBER_EVENTS.fieldNames())

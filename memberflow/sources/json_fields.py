@@ -1,7 +1,7 @@
 """Typed access to fields of JSON text, with strict parsing.
 
 Bodies are parsed once into a VARIANT with ``try_parse_json`` (strict JSON:
-no single quotes, no NaN, no duplicate keys; anything else is null), and
+no single quotes, no NaN, nothing after the value; anything else is null), and
 fields are read from it by path.  Everything stays a JVM expression.
 """
 
@@ -15,7 +15,10 @@ NUMERIC_TYPE_PREFIXES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DECIMAL", "DOU
 
 def parse(body: Column) -> Column:
     """The body as a VARIANT, or null when it is not strict JSON."""
-    return F.try_parse_json(body)
+    # The parser stops after the first value; text after it cannot be valid inside both a list and an object.
+    listed = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    held = F.try_parse_json(F.concat(F.lit('{"v":'), body, F.lit("}")))
+    return F.when(listed.isNotNull(), F.variant_get(held, "$.v", "variant"))
 
 
 def type_of(v: Column) -> Column:

@@ -7,10 +7,12 @@ are never read.  Column pruning and filters reach the Parquet scan.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from memberflow.schemas import GOAL_CODES, TABLE_SCHEMAS
+from memberflow.schemas import TABLE_SCHEMAS
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -39,21 +41,19 @@ def read_commands(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return distinct_commands(read_table(spark, tables_dir, name), "seq")
 
 
-#: Largest goal catalog accepted; the catalog is a small fixed dimension.
-MAX_CATALOG_ROWS = 1000
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A table this library writes, or no rows if nothing was written yet; any other fault is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def goal_codes_from_catalog(catalog: DataFrame) -> tuple[str, ...]:
-    """Goal codes ordered by position, read from the (tiny) goal catalog.
-
-    The catalog is a fixed dimension table; its size is checked before it is
-    brought to the driver.
-    """
-    rows = catalog.select("goal", "position").orderBy("position").limit(MAX_CATALOG_ROWS + 1).collect()
-    if len(rows) > MAX_CATALOG_ROWS:
-        raise ValueError("goal catalog is larger than a catalog can be")
-    codes = tuple(r["goal"] for r in rows)
-    return codes or GOAL_CODES
+    """Goal codes ordered by position; the rules need them as a list, as an onboarding form does."""
+    return tuple(r["goal"] for r in catalog.select("goal", "position").orderBy("position").collect())
 
 
 def goal_codes(spark: SparkSession, tables_dir: str) -> tuple[str, ...]:

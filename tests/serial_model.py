@@ -177,21 +177,15 @@ class _Raw(str):
 
 
 def strict_json(body):
-    """``(True, value)`` for strict JSON (no NaN, no duplicate keys), else ``(False, None)``."""
+    """``(True, value)`` for strict JSON (no NaN, nothing after the value; the last of repeated keys counts), else ``(False, None)``."""
     if body is None:
         return False, None
 
-    def pairs(items):
-        keys = [k for k, _ in items]
-        if len(keys) != len(set(keys)):
-            raise ValueError("duplicate key")
-        return dict(items)
-
     def bad(_):
         raise ValueError("constant")
 
     try:
-        return True, json.loads(body, object_pairs_hook=pairs, parse_constant=bad,
+        return True, json.loads(body, parse_constant=bad,
                                 parse_int=_Raw, parse_float=_Raw)
     except (ValueError, RecursionError):
         return False, None

@@ -160,3 +160,30 @@ def test_python_repr_quoting(spark):
     df = spark.createDataFrame([("a'b",), ('say "hi"',), ("back\\slash\n",), ("it's \"x\"",)], "s string")
     got = [r[0] for r in df.select(intents.python_repr(F.col("s"))).collect()]
     assert got == [repr("a'b"), repr('say "hi"'), repr("back\\slash\n"), repr("it's \"x\"")]
+
+
+def test_whole_names_and_goals_of_any_catalog(spark):
+    # Made-up chat turns for the test.
+    turns = spark.createDataFrame([
+        (1, 0, "user", "My name is Maria de la Cruz and I walk a lot"),
+        (2, 0, "user", "call me Ana Bea Cleo Dora Eva Fay please"),
+        (3, 0, "user", "my name is Priya Shah, priya@example.com"), (3, 1, "user", "Exercise"), (3, 2, "user", "Tuesday"),
+        (4, 0, "user", "I want to drink water"),
+    ], "conv_id long, turn long, role string, text string")
+    got = {(r.conv_id, r.turn): r for r in C.extract_intents_by_rules(turns, ("MOVE_MORE", "DRINK_WATER")).collect()}
+    assert got[1, 0].full_name == "Maria de la Cruz"
+    assert got[2, 0].full_name == "Ana Bea Cleo Dora Eva Fay"
+    assert got[3, 2].full_name == "Priya Shah" and got[3, 2].goals == ["MOVE_MORE"]
+    assert got[4, 0].goals == ["DRINK_WATER"]
+    assert all(r.goals == [] for r in C.extract_intents_by_rules(turns, ()).collect())
+    model = [json.loads(a)["full_name"] for a in C.keyword_model([[{"role": "user", "text": t.text}] for t in turns.take(3)])]
+    assert model == ["Maria de la Cruz", "Ana Bea Cleo Dora Eva Fay", "Priya Shah"]
+
+
+def test_chat_intake_writes_members_and_events(spark, small):
+    out = jobs.run_chat_intake(spark, small, jobs.new_work_dir(spark, "test-chat"))
+    made = {r.member_id: r.member_status for r in out["outcomes"].filter("member_id is not null").collect()}
+    members = {r.id: r.status for r in out["members"].collect()}
+    assert made and {k: members[k] for k in made} == made
+    assert out["members"].count() == read_table(spark, small, "member_store").count() + len(made)
+    assert out["events"].count() == len(made) + sum(s == "ONBOARDED" for s in made.values())

@@ -78,6 +78,9 @@ def test_event_log_rewrites_are_idempotent(spark, small):
     _same(event_log.read_events(spark, path), events)
     event_log.write_events(events.limit(3), path, batch_id=1)
     assert event_log.read_events(spark, path).count() == events.count() + 3
+    one_type = events.filter(events.event_type == events.first()["event_type"])
+    event_log.write_events(one_type, path, batch_id=0)
+    assert event_log.read_events(spark, path).count() == one_type.count() + 3
 
 
 def test_merge_command_log_rejects_shared_seq(spark, small):

@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from memberflow import jobs
 from memberflow.sources.tables import read_commands, read_table
@@ -75,3 +76,14 @@ def test_register_and_onboard_intents(spark, tables):
     assert got.keys() == want.keys()
     bad = {s: (got[s], want[s]) for s in want if got[s] != want[s]}
     assert not bad, list(bad.items())[:5]
+
+
+def test_json_text_is_one_whole_value(spark):
+    from memberflow.sources import json_fields
+    # Made-up request bodies; the last value of a repeated key counts.
+    bodies = {'{"a": 1}': "1", ' {"a": 1, "a": 2} ': "2", '{"a": 12345678901234567890}': "12345678901234567890",
+              '{"a": 1} trailing': None, '{"a": 1}{"a": 2}': None, '{"a": 1}, {"a": 2}': None, '{"a": 1}, "b": 2': None, "": None}
+    v = json_fields.parse(F.col("body"))
+    df = spark.createDataFrame([(b,) for b in bodies], "body string")
+    got = {r.body: r.a for r in df.select("body", json_fields.as_text(json_fields.member(v, "a")).alias("a")).collect()}
+    assert got == bodies

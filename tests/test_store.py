@@ -136,14 +136,13 @@ def test_email_statistics(spark, tables):
     assert sorted(hot) == [(i + 1, e, c) for i, (e, c) in enumerate(want)]
 
 
-def test_heavy_hitters_with_tiny_capacity(spark):
+def test_heavy_hitters(spark):
     from memberflow.operators.sketches import heavy_hitters
     # A made-up key column: one key holds a third of the rows, the rest are spread thin.
     rows = [("hot",)] * 3000 + [(f"k{i % 2000}",) for i in range(6000)]
     df = spark.createDataFrame(rows, "k string").repartition(7)
-    got = {r["k"]: r["requests"] for r in heavy_hitters(df, "k", min_share=0.05, capacity=100).collect()}
-    assert set(got) == {"hot"}
-    assert abs(got["hot"] - 3000) <= 9000 / 101 * 7 + 1
+    got = {r["k"]: r["requests"] for r in heavy_hitters(df, "k", min_share=0.05).collect()}
+    assert got == {"hot": 3000}
 
 
 def test_utc_dates_do_not_depend_on_session_zone(spark):
