@@ -7,8 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from memberflow.llm import (byte_dedup, code_search, decontamination, language_id, line_dedup, mixing, ngram_join, passage_dedup,
-                            token_files, toxicity)
+from memberflow.llm import (byte_dedup, clustering, code_search, decontamination, hard_negatives, language_id, line_dedup, mixing,
+                            ngram_join, passage_dedup, token_files, toxicity, warc)
+from memberflow.llm.vectors import integer_vector
 from memberflow.session import new_work_dir, ship_package
 
 #: The id that ends each document in token files.
@@ -93,3 +94,31 @@ def similar_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document, the size of its set of 4-word shingles and the first document of its near-duplicate group."""
     return ngram_join.link_documents(_table(spark, tables_dir, "documents"), size=4, percent=85)
+
+
+def hard_negatives_of_anchors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every fiftieth vector, the rows of other labels that score just below each of its five best matches."""
+    rows = _table(spark, tables_dir, "embeddings")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = rows.select("vec_id", label.alias("label"), integer_vector(F.col("embedding"), 256).alias("vector"))
+    return hard_negatives.mine_hard_negatives(rows, F.col("vec_id") % 50 == 0)
+
+
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Eight clusters of the embeddings after ten rounds, with their inertia and a digest of each centroid."""
+    rows = _table(spark, tables_dir, "embeddings").where(F.size("embedding") == 64)
+    rows = rows.select("vec_id", integer_vector(F.col("embedding"), 1024).alias("vector")).where("vector is not null")
+    drawn = F.sha2(F.concat(F.lit("3:"), F.col("vec_id").cast("string")).cast("binary"), 256)
+    first = [row.vector for row in rows.orderBy(drawn.asc_nulls_last()).limit(8).collect()]
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ",").cast("binary"), 256)
+    return clustering.cluster_vectors(rows, first, rounds=10).select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest.alias("centroid_sha256"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages to web archives, repeated payloads as revisits, and describe each page from the archives."""
+    files = warc.write_archives(_table(spark, tables_dir, "pages"), new_work_dir(spark, "archives"))
+    number = lambda record_id: F.expr(f"try_cast(regexp_extract({record_id}, '^<urn:page:(-?[0-9]+)>$', 1) as long)")
+    return warc.read_archives(files, payloads=False).select(
+        number("record_id").alias("page_id"), "payload_bytes", F.regexp_replace("payload_digest", "^sha1:", "").alias("payload_digest"),
+        "record_type", number("refers_to").alias("refers_to"))
