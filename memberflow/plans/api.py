@@ -37,6 +37,38 @@ def api_ledger(requests: DataFrame, store: DataFrame, codes: Sequence[str] = GOA
     return api_ledger_from_keys(requests, R.stored_member_keys(store), codes, reuse)
 
 
+def api_registrations(parsed: DataFrame) -> DataFrame:
+    """Checked sign-ups of a routed and parsed API log."""
+    email, name, body_error = signup_body_fields(F.col("_v"))
+    regs = parsed.filter(F.col("route") == "register").select(
+        "seq", "ts", email.alias("email"), name.alias("full_name"), body_error.alias("_body_error"))
+    return R.check_signups(regs, pre_error=F.col("_body_error"))
+
+
+def api_lookups(parsed: DataFrame, codes: Sequence[str] = GOAL_CODES) -> DataFrame:
+    """Onboardings and gets of a routed and parsed API log, with their checks that need no member."""
+    goals, dob, error = onboarding_body_fields(F.col("_v"), codes)
+    onboard = F.col("route") == "onboard"
+    late_dob = dob_not_past(dob, utc_date(F.col("ts")))
+    return parsed.filter(F.col("route").isin("onboard", "get")).select(
+        "seq", "ts", "route", F.col("raw_member_id").alias("member_id_raw"),
+        canonical_member_id(F.col("raw_member_id")).alias("member_id_canon"),
+        F.when(onboard, error).alias("pre_error"), F.when(onboard & late_dob, F.lit("DOB_NOT_PAST")).alias("post_error"),
+        F.when(onboard, goals).alias("goals_clean"), F.when(onboard, dob).alias("date_of_birth"))
+
+
+def get_ledger(resolved: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Ledger rows of gets whose member has been looked up."""
+    error = (F.when(F.col("member_id_canon").isNull(), F.lit("ID_INVALID"))
+             .when(F.col("found_as").isNull(), F.lit("MEMBER_NOT_FOUND")))
+    return resolved.select(
+        "seq", F.lit("get").alias("command"), F.col("member_id_canon").alias("member_id"),
+        error.alias("error_code"), outcome_status(error, 200).alias("status"),
+        rejection_detail(error, raw_member_id=F.col("member_id_canon"), member_id=F.col("member_id_canon")).alias("detail"),
+        "ts", R.null_of("string").alias("email_norm"), R.null_of("string").alias("name_trim"),
+        R.null_of("array<string>").alias("goals"), R.null_of("date").alias("date_of_birth"), *keep)
+
+
 def api_ledger_from_keys(requests: DataFrame, keys: DataFrame, codes: Sequence[str] = GOAL_CODES,
                          reuse: Callable[[DataFrame], DataFrame] = no_reuse) -> DataFrame:
     """Judge every request of a distinct-by-seq API log against member keys.
@@ -46,44 +78,16 @@ def api_ledger_from_keys(requests: DataFrame, keys: DataFrame, codes: Sequence[s
     """
     r = reuse(with_parsed_body(routed(requests)))
 
-    regs = r.filter(F.col("route") == "register")
-    email, name, body_error = signup_body_fields(F.col("_v"))
-    checked_reg = R.check_signups(regs.select("seq", "ts", email.alias("email"), name.alias("full_name"),
-                                              body_error.alias("_body_error")),
-                                  pre_error=F.col("_body_error"))
-    checked_reg = reuse(checked_reg)
+    checked_reg = reuse(api_registrations(r))
     accepted_reg = reuse(R.accepted_registrations(checked_reg, keys))
     reg = R.register_ledger(R.judge_registrations(checked_reg, accepted_reg))
 
-    onbs = r.filter(F.col("route") == "onboard")
-    goals, dob, onb_error = onboarding_body_fields(F.col("_v"), codes)
-    checked_onb = onbs.select(
-        "seq", "ts", "route", F.col("raw_member_id").alias("member_id_raw"),
-        canonical_member_id(F.col("raw_member_id")).alias("member_id_canon"),
-        onb_error.alias("pre_error"),
-        F.when(dob_not_past(dob, utc_date(F.col("ts"))), F.lit("DOB_NOT_PAST")).alias("post_error"),
-        goals.alias("goals_clean"), dob.alias("date_of_birth"))
-    gets = r.filter(F.col("route") == "get").select(
-        "seq", "ts", "route", F.col("raw_member_id").alias("member_id_raw"),
-        canonical_member_id(F.col("raw_member_id")).alias("member_id_canon"),
-        R.null_of("string").alias("pre_error"), R.null_of("string").alias("post_error"),
-        R.null_of("array<string>").alias("goals_clean"), R.null_of("date").alias("date_of_birth"))
     # Onboardings and gets look members up the same way: one join with the targets for both.
-    resolved_all = reuse(R.resolve_targets(checked_onb.unionByName(gets), R.member_targets(keys, accepted_reg)))
+    resolved_all = reuse(R.resolve_targets(api_lookups(r, codes), R.member_targets(keys, accepted_reg)))
     resolved = resolved_all.filter(F.col("route") == "onboard").drop("route")
     onb = R.onboard_ledger(R.judge_onboardings(resolved, R.accepted_onboardings(resolved)))
 
-    got = resolved_all.filter(F.col("route") == "get")
-    get_error = (F.when(F.col("member_id_canon").isNull(), F.lit("ID_INVALID"))
-                 .when(F.col("found_as").isNull(), F.lit("MEMBER_NOT_FOUND")))
-    get = got.select(
-        "seq", F.lit("get").alias("command"), F.col("member_id_canon").alias("member_id"),
-        get_error.alias("error_code"), outcome_status(get_error, 200).alias("status"),
-        rejection_detail(get_error, raw_member_id=F.col("member_id_canon"),
-                         member_id=F.col("member_id_canon")).alias("detail"),
-        "ts", R.null_of("string").alias("email_norm"), R.null_of("string").alias("name_trim"),
-        R.null_of("array<string>").alias("goals"), R.null_of("date").alias("date_of_birth"))
-
+    get = get_ledger(resolved_all.filter(F.col("route") == "get"))
     unknown = r.filter(F.col("route") == "unknown").select(
         "seq", F.lit("unknown").alias("command"), R.null_of("string").alias("member_id"),
         F.lit("ROUTE_UNKNOWN").alias("error_code"), F.lit(UNKNOWN_ROUTE_STATUS).alias("status"),

@@ -70,11 +70,12 @@ def register_field_error(email: Column, full_name: Column) -> Column:
     return F.coalesce(email_error(email), name_error(full_name), too_long)
 
 
-def check_signups(signups: DataFrame, pre_error: Column | None = None) -> DataFrame:
+def check_signups(signups: DataFrame, pre_error: Column | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """Normalise sign-ups and attach their first field error.
 
     ``pre_error`` is an earlier failure (for example a malformed request
-    body) that takes precedence over the field checks.
+    body) that takes precedence over the field checks.  The columns in
+    ``keep`` go through this and the following steps unchanged.
     """
     field_error = register_field_error(F.col("email"), F.col("full_name"))
     if pre_error is not None:
@@ -83,7 +84,7 @@ def check_signups(signups: DataFrame, pre_error: Column | None = None) -> DataFr
         "seq", "ts",
         normalise_email(F.col("email")).alias("email_norm"),
         trim_name(F.col("full_name")).alias("name_trim"),
-        field_error.alias("field_error"),
+        field_error.alias("field_error"), *keep,
     )
 
 
@@ -120,7 +121,7 @@ def accepted_registrations(checked: DataFrame, taken_emails: DataFrame, namespac
     return winners.select("seq", "email_norm", member_id_for_seq(F.col("seq"), namespace).alias("member_id"))
 
 
-def judge_registrations(checked: DataFrame, accepted: DataFrame) -> DataFrame:
+def judge_registrations(checked: DataFrame, accepted: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Outcome per sign-up: its field error, EMAIL_TAKEN, or accepted."""
     flags = accepted.select("seq", F.col("member_id").alias("_new_id"))
     judged = checked.join(flags, "seq", "left")
@@ -128,17 +129,18 @@ def judge_registrations(checked: DataFrame, accepted: DataFrame) -> DataFrame:
     return judged.select(
         "seq", "ts", "email_norm", "name_trim",
         F.when(error_code.isNull(), F.col("_new_id")).alias("member_id"),
-        error_code.alias("error_code"),
+        error_code.alias("error_code"), *keep,
     )
 
 
-def register_ledger(judged: DataFrame) -> DataFrame:
+def register_ledger(judged: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Ledger rows of judged sign-ups."""
     return judged.select(
         "seq", F.lit("register").alias("command"), "member_id", "error_code",
         outcome_status(F.col("error_code"), 201).alias("status"),
         rejection_detail(F.col("error_code"), email_norm=F.col("email_norm")).alias("detail"),
         "ts", "email_norm", "name_trim", null_of("array<string>").alias("goals"), null_of("date").alias("date_of_birth"),
+        *keep,
     )
 
 
@@ -224,7 +226,7 @@ def accepted_onboardings(resolved: DataFrame) -> DataFrame:
     return first_valid_per_member(resolved).filter(~F.col("stored_onboarded")).select("seq")
 
 
-def judge_onboardings(resolved: DataFrame, accepted: DataFrame) -> DataFrame:
+def judge_onboardings(resolved: DataFrame, accepted: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Outcome per onboarding request: first failure, ALREADY_ONBOARDED, or accepted."""
     flags = accepted.select("seq", F.lit(True).alias("accepted"))
     judged = resolved.join(flags, "seq", "left")
@@ -233,11 +235,11 @@ def judge_onboardings(resolved: DataFrame, accepted: DataFrame) -> DataFrame:
     return judged.select(
         "seq", "ts", "member_id_raw", F.col("member_id_canon").alias("member_id"), error_code.alias("error_code"),
         F.when(error_code.isNull(), F.col("goals_clean")).alias("goals"),
-        F.when(error_code.isNull(), F.col("date_of_birth")).alias("date_of_birth"),
+        F.when(error_code.isNull(), F.col("date_of_birth")).alias("date_of_birth"), *keep,
     )
 
 
-def onboard_ledger(judged: DataFrame) -> DataFrame:
+def onboard_ledger(judged: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Ledger rows of judged onboarding requests."""
     return judged.select(
         "seq", F.lit("onboard").alias("command"), "member_id", "error_code",
@@ -245,6 +247,7 @@ def onboard_ledger(judged: DataFrame) -> DataFrame:
         rejection_detail(F.col("error_code"), raw_member_id=F.col("member_id_raw"),
                          member_id=F.col("member_id")).alias("detail"),
         "ts", null_of("string").alias("email_norm"), null_of("string").alias("name_trim"), "goals", "date_of_birth",
+        *keep,
     )
 
 
@@ -300,8 +303,8 @@ def outcomes_from_ledger(ledger: DataFrame) -> DataFrame:
 
 
 def events_from_ledger(ledger: DataFrame) -> DataFrame:
-    """Exactly one event per accepted command."""
-    accepted = ledger.filter(F.col("error_code").isNull())
+    """Exactly one event per accepted registration or onboarding."""
+    accepted = ledger.filter(F.col("error_code").isNull() & F.col("command").isin("register", "onboard"))
     registered = F.col("command") == "register"
     return accepted.select(
         "seq",

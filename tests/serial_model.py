@@ -281,7 +281,10 @@ GET_PATH = re.compile(r"\A/api/members/([^/]+)\Z")
 
 def serve_api(requests, stored):
     """``{seq: (route, member_id, error_code, status)}`` for a distinct-by-seq API log."""
-    svc = Service(stored)
+    return serve_requests(Service(stored), requests)
+
+
+def serve_requests(svc, requests):
     out = {}
     for r in sorted(requests, key=lambda r: r["seq"]):
         seq, ts, method, path = r["seq"], r["ts"], r["method"], r["path"]
@@ -305,7 +308,10 @@ def serve_api(requests, stored):
 
 def run_intents(messages, stored):
     """``{seq: (state, member_id, member_status, error_code)}`` for distinct intent messages."""
-    svc = Service(stored)
+    return run_messages(Service(stored), messages)
+
+
+def run_messages(svc, messages):
     out = {}
     for r in sorted(messages, key=lambda r: r["seq"]):
         p = intent(r["body"])
@@ -329,3 +335,23 @@ def run_intents(messages, stored):
         out[r["seq"]] = ("completed" if code is None else "failed", mid,
                          "ONBOARDED" if code is None else "REGISTERED", code)
     return out
+
+
+def all_channels(signups, onboards, requests, messages, stored):
+    """``{seq: (source, member_id, error_code)}`` of one service that gets every channel's requests, and the service."""
+    svc, out = Service(stored), {}
+    rows = [(r["seq"], source, r) for source, some in (("signup_requests", signups), ("onboarding_requests", onboards),
+                                                       ("api_requests", requests), ("intent_messages", messages)) for r in some]
+    for seq, source, r in sorted({seq: (seq, source, r) for seq, source, r in rows}.values(), key=lambda x: x[0]):
+        if source == "signup_requests":
+            member, code = svc.register(seq, r["ts"], r["email"], r["full_name"])
+        elif source == "onboarding_requests":
+            member, code, _ = svc.onboard(seq, r["ts"], r["member_id"], r["goals"], r["date_of_birth"])
+        elif source == "api_requests":
+            route, member, code, _ = serve_requests(svc, [r])[seq]
+            if route == "unknown":
+                continue
+        else:
+            _, member, _, code = run_messages(svc, [r])[seq]
+        out[seq] = (source, member, code)
+    return out, svc
