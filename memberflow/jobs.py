@@ -21,6 +21,7 @@ from memberflow.functions.members import clean_goal_set
 from memberflow.functions.messages import outcome_status, rejection_detail
 from memberflow.functions.text import utf16_units
 from memberflow.operators import audit, conversations, sketches, upsert, views
+from memberflow.operators.sequences import block_of
 from memberflow.plans import api, chat, intents, replay
 from memberflow.plans.reuse import Reuse
 from memberflow.session import new_work_dir
@@ -192,6 +193,15 @@ def register_batch(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     return ledger.select("seq", "member_id", "error_code", "status")
 
 
+def signup_retry_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each refused sign-up, the next one with the same email and the time until then, to size retry storms."""
+    raw = read_table(spark, tables_dir, "signup_requests")
+    judged = replay.register_batch(read_commands(spark, tables_dir, "signup_requests"), read_table(spark, tables_dir, "member_store"))
+    path = f"{new_work_dir(spark, 'signup_retry_intervals')}/judged"
+    judged.write.parquet(path)
+    return replay.retry_intervals(spark.read.parquet(path), block_of("seq", raw))
+
+
 def onboard_batch(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Outcome of each onboarding request judged against the stored members only.
 
@@ -557,6 +567,11 @@ def api_response_status_counts(spark: SparkSession, tables_dir: str) -> DataFram
             .agg(F.count("*").alias("requests")))
 
 
+def api_get_after_onboarding(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gets answered 200 whose member an earlier request of the log onboarded, with the view they must show."""
+    return api.gets_after_onboarding(write_api_ledger(spark, tables_dir, new_work_dir(spark, "api_get_after_onboarding")))
+
+
 # ---------------------------------------------------------------------------
 # Agent intents
 

@@ -152,3 +152,14 @@ def api_responses(ledger: DataFrame, store: DataFrame, codes: Sequence[str] = GO
         "seq", "route", "member_id", "error_code", "status",
         F.when(F.col("error_code").isNull(), registered).otherwise(problem).alias("response"))
     return with_member.unionByName(others)
+
+
+def gets_after_onboarding(ledger: DataFrame) -> DataFrame:
+    """Answered gets of members whom an earlier request of the same log onboarded, with what they must show."""
+    accepted = ledger.filter(F.col("error_code").isNull())
+    onboarded = accepted.filter(F.col("command") == "onboard").select(
+        "member_id", F.col("seq").alias("onboarding_seq"), F.lit("ONBOARDED").alias("member_status"), "goals", "date_of_birth",
+        F.col("ts").alias("onboarded_at"))
+    gets = accepted.filter(F.col("command") == "get").select("seq", "member_id")
+    return (gets.join(onboarded, "member_id").filter(F.col("onboarding_seq") < F.col("seq"))
+            .select("seq", "member_id", "onboarding_seq", "member_status", "goals", "date_of_birth", "onboarded_at"))

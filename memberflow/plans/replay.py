@@ -32,6 +32,7 @@ from memberflow.functions.members import (
     member_id_for_seq, name_error, normalise_email, trim_name, utc_date,
 )
 from memberflow.functions.messages import outcome_status, rejection_detail
+from memberflow.operators.sequences import with_neighbour
 from memberflow.plans.reuse import no_reuse
 from memberflow.schemas import GOAL_CODES, MEMBER_COLUMNS, MEMBER_ONBOARDED, MEMBER_REGISTERED
 from memberflow.sources.tables import with_null_safe_key
@@ -365,3 +366,15 @@ def replay_commands(signups: DataFrame, onboards: DataFrame, store: DataFrame,
                     codes: Sequence[str] = GOAL_CODES) -> Result:
     """Apply every sign-up and onboarding in seq order to the stored members (lazy)."""
     return result_from_ledger(store, replay_ledger(signups, onboards, store, codes))
+
+
+def retry_intervals(judged: DataFrame, block: Column) -> DataFrame:
+    """For each refused sign-up, the next one with the same email, and the time until then.
+
+    ``judged`` is a batch of judged sign-ups.  Blank emails are left out, since nothing ties them
+    together.  Returns ``seq, email_norm, error_code, retry_seq, wait_micros``.
+    """
+    named = judged.filter(~F.col("error_code").eqNullSafe("EMAIL_BLANK")).select("seq", "ts", "email_norm", "error_code")
+    refused = with_neighbour(named, "email_norm", "seq", ["seq", "ts"], "_retry", block).filter("error_code is not null")
+    return refused.select("seq", "email_norm", "error_code", F.col("_retry.seq").alias("retry_seq"),
+                          (F.unix_micros("_retry.ts") - F.unix_micros("ts")).alias("wait_micros"))

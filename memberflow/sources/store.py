@@ -33,17 +33,16 @@ def has_profile(goals_text: Column) -> Column:
     return ~is_blank(goals_text)
 
 
-def load_members(store: DataFrame, as_of: Column, codes: Sequence[str] = GOAL_CODES) -> DataFrame:
-    """Parse goals and re-validate every stored row.
+def stored_row_problem(as_of: Column, codes: Sequence[str] = GOAL_CODES) -> Column:
+    """What keeps a stored row from being a member, or null.
 
-    ``problem`` is the first of GOAL_UNKNOWN, GOALS_EMPTY, DOB_NOT_PAST,
-    ID_INVALID, EMAIL_BLANK, EMAIL_INVALID, NAME_BLANK, NAME_TOO_LONG and
-    STATUS_UNKNOWN that applies, else null.  Status is never compared with
-    the profile.
+    The first of GOAL_UNKNOWN, GOALS_EMPTY, DOB_NOT_PAST, ID_INVALID,
+    EMAIL_BLANK, EMAIL_INVALID, NAME_BLANK, NAME_TOO_LONG and STATUS_UNKNOWN
+    that applies.  Status is never compared with the profile.
     """
     profile = has_profile(F.col("goals"))
     tokens = goal_tokens(F.col("goals"))
-    problem = F.coalesce(
+    return F.coalesce(
         F.when(profile & goals_unknown(tokens, codes), F.lit("GOAL_UNKNOWN")),
         F.when(profile & (F.size(tokens) == 0), F.lit("GOALS_EMPTY")),
         F.when(profile & F.col("date_of_birth").isNotNull() & (F.col("date_of_birth") >= as_of),
@@ -53,6 +52,12 @@ def load_members(store: DataFrame, as_of: Column, codes: Sequence[str] = GOAL_CO
         name_error(F.col("full_name")),
         F.when(~F.coalesce(F.col("status").isin(*MEMBER_STATUSES), F.lit(False)), F.lit("STATUS_UNKNOWN")),
     )
+
+
+def load_members(store: DataFrame, as_of: Column, codes: Sequence[str] = GOAL_CODES) -> DataFrame:
+    """Parse goals and re-validate every stored row; ``problem`` is that of :func:`stored_row_problem`."""
+    profile = has_profile(F.col("goals"))
+    tokens = goal_tokens(F.col("goals"))
     return store.select(
         "id",
         normalise_email(F.col("email")).alias("email"),
@@ -61,7 +66,7 @@ def load_members(store: DataFrame, as_of: Column, codes: Sequence[str] = GOAL_CO
         F.when(profile, clean_goal_set(tokens, codes)).otherwise(F.array().cast("array<string>")).alias("goals"),
         F.when(profile, F.col("date_of_birth")).alias("date_of_birth"),
         "registered_at", "onboarded_at",
-        problem.alias("problem"),
+        stored_row_problem(as_of, codes).alias("problem"),
     )
 
 

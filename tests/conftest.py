@@ -25,6 +25,13 @@ def odd(data_root):
     return path
 
 
+@pytest.fixture(scope="session")
+def hard_tables(data_root, small):
+    """The odd tables, or the smallest ordinary ones where those are absent."""
+    path = os.path.join(data_root, "odd")
+    return path if os.path.isdir(path) else small
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session("local[4]", shuffle_partitions=4)

@@ -355,3 +355,22 @@ def all_channels(signups, onboards, requests, messages, stored):
             _, member, _, code = run_messages(svc, [r])[seq]
         out[seq] = (source, member, code)
     return out, svc
+
+
+def stored_problem(row, day):
+    """What is wrong with a stored row, and its goals."""
+    tokens = [] if blank(row["goals"]) else [t.strip(TRIM) for t in row["goals"].split(",")]
+    goals = [t for t in tokens if t]
+    problem = None
+    if any(g not in GOALS for g in goals):
+        problem = "GOAL_UNKNOWN"
+    elif tokens and not goals:
+        problem = "GOALS_EMPTY"
+    elif tokens and row["date_of_birth"] is not None and row["date_of_birth"] >= day:
+        problem = "DOB_NOT_PAST"
+    elif canon(row["id"]) is None:
+        problem = "ID_INVALID"
+    problem = problem or email_err(row["email"]) or name_err(row["full_name"])
+    if problem is None and row["status"] not in ("REGISTERED", "ONBOARDED"):
+        problem = "STATUS_UNKNOWN"
+    return problem, [g for g in GOALS if g in goals]

@@ -1,19 +1,21 @@
 """All channels on one member table, against a service that handles one request at a time."""
 
 import datetime as dt
+import json
 from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from memberflow import channel_jobs as J
+from memberflow import jobs
 from memberflow.plans import channels as C
 from memberflow.plans import replay as R
 from memberflow.sources.events import read_log
 from memberflow.sources.published import TableSet
 from memberflow.sources.tables import read_table
 from tests.compare import norm
-from tests.serial_model import all_channels, intent, iso_date, norm_email, utc_date
+from tests.serial_model import GOALS, Service, all_channels, intent, iso_date, norm_email, serve_requests, utc_date
 
 TABLES = ("signup_requests", "onboarding_requests", "api_requests", "intent_messages")
 
@@ -22,10 +24,10 @@ def rows(spark, folder, name):
     return [r.asDict() for r in read_table(spark, folder, name).collect()]
 
 
-@pytest.fixture(scope="module", params=["sf0.001", "odd"])
-def served(request, spark, data_root):
+@pytest.fixture(scope="module")
+def served(spark, hard_tables):
     """A folder of tables, the outcomes and the service of the plain model, and its requests by seq."""
-    folder = f"{data_root}/{request.param}"
+    folder = hard_tables
     tables = [rows(spark, folder, name) for name in TABLES]
     stored = rows(spark, folder, "member_store")
     out, service = all_channels(*tables, stored)
@@ -118,11 +120,7 @@ def test_member_timeline(served, spark):
         holders[norm_email(r["row"]["email"])].append(member)
 
     def given_email(source, r):
-        if source == "signup_requests":
-            return norm_email(r["email"])
-        import json
-        body = json.loads(r["body"])
-        return norm_email(body["email"])
+        return norm_email(r["email"] if source == "signup_requests" else json.loads(r["body"])["email"])
     want = set()
     for seq, (source, member, code) in out.items():
         for m in holders[given_email(source, requests[seq])] if code == "EMAIL_TAKEN" else [member]:
@@ -146,7 +144,7 @@ def test_stranded_members_are_repaired(served, spark, tmp_path):
             for later in sorted(s for s, (source, _, code) in out.items() if s > seq and source == "intent_messages" and code == "EMAIL_TAKEN"):
                 p, ts = intent(requests[later]["body"]), requests[later]["ts"]
                 born = iso_date(p["date_of_birth"])
-                if (norm_email(p["email"]) == email and all(g in service_goals for g in p["goals"])
+                if (norm_email(p["email"]) == email and all(g in GOALS for g in p["goals"])
                         and (p["date_of_birth"] in (None, "") or born and born < utc_date(ts))):
                     want[member] = (seq, later)
                     break
@@ -161,10 +159,29 @@ def test_stranded_members_are_repaired(served, spark, tmp_path):
         assert read_log(tables).count() == len(service.events) + len(repaired)
 
 
-service_goals = {"SLEEP_BETTER", "MOVE_MORE", "EAT_WELL", "STRESS_LESS", "BUILD_STRENGTH"}
-
-
 def test_plan_stays_in_the_jvm(spark, small):
     keys = R.stored_member_keys(read_table(spark, small, "member_store"))
     plan = C.channel_ledger(C.read_requests(spark, small), keys)._jdf.queryExecution().executedPlan().toString()
     assert not any(x in plan for x in ("Python", "Cartesian", "NestedLoop", "Window"))
+
+
+def test_gets_after_onboarding(served, spark):
+    """Each get of a member whom an earlier request onboarded shows what that request gave."""
+    folder, _, _, requests, stored = served
+    api = [r for r in requests.values() if "path" in r]
+    service, shown, want = Service(stored.values()), {}, set()
+    for r in sorted(api, key=lambda r: r["seq"]):
+        route, member, code, _ = serve_requests(service, [r])[r["seq"]]
+        if route == "onboard" and code is None:
+            row = service.members[member]["row"]
+            shown[member] = (r["seq"], "ONBOARDED", tuple(row["goals"].split(",")), row["date_of_birth"], norm(r["ts"]))
+        elif route == "get" and code is None and member in shown:
+            want.add((r["seq"], member, *shown[member]))
+    assert {tuple(map(norm, r)) for r in jobs.api_get_after_onboarding(spark, folder).collect()} == want and want
+
+
+def test_api_events_are_of_registrations_and_onboardings(served, spark, tmp_path):
+    folder, _, _, requests, stored = served
+    service = Service(stored.values())
+    serve_requests(service, [r for r in requests.values() if "path" in r])
+    assert event_rows(jobs.run_api_log(spark, folder, str(tmp_path))["events"]) == plain_events(service)
