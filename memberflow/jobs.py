@@ -133,10 +133,8 @@ def onboarding_validation_errors(spark: SparkSession, tables_dir: str) -> DataFr
 def parse_signup_bodies(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Registration requests of the API log as register commands; rejected bodies are quarantined."""
     api_log = read_commands(spark, tables_dir, "api_requests")
-    parsed = parse_signup_requests(api_log)
     out = _out(spark, "parse_signup_bodies", out_dir)
-    with_body = parsed.join(api_log.select("seq", "body"), "seq")
-    written = _with_quarantine(spark, with_body, F.col("error_code").isNotNull(), out)
+    written = _with_quarantine(spark, parse_signup_requests(api_log, ["body"]), F.col("error_code").isNotNull(), out)
     return written.select("seq", "ts", "email", "full_name", "error_code")
 
 
@@ -144,10 +142,8 @@ def parse_onboarding_bodies(spark: SparkSession, tables_dir: str, out_dir: str |
     """Onboarding requests of the API log as onboarding commands; rejected bodies are quarantined."""
     codes = goal_codes(spark, tables_dir)
     api_log = read_commands(spark, tables_dir, "api_requests")
-    parsed = parse_onboarding_requests(api_log, codes)
     out = _out(spark, "parse_onboarding_bodies", out_dir)
-    with_body = parsed.join(api_log.select("seq", "body"), "seq")
-    written = _with_quarantine(spark, with_body, F.col("error_code").isNotNull(), out)
+    written = _with_quarantine(spark, parse_onboarding_requests(api_log, codes, ["body"]), F.col("error_code").isNotNull(), out)
     return written.select("seq", "ts", "raw_member_id", "goals", "date_of_birth", "error_code")
 
 
@@ -175,7 +171,7 @@ def merge_command_log(spark: SparkSession, tables_dir: str, out_dir: str | None
 # Bulk registration, onboarding and the command replay
 
 
-def register_batch(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def register_batch(spark: SparkSession, tables_dir: str, out_dir: str | None = None, batch_id: int = 0) -> DataFrame:
     """Outcome of each sign-up judged against stored members and earlier sign-ups.
 
     Writes the outcomes, the member table with the new members (REGISTERED,
@@ -189,7 +185,7 @@ def register_batch(spark: SparkSession, tables_dir: str, out_dir: str | None = N
         ledger = replay.register_ledger(replay.judge_registrations(checked, accepted))
         ledger.write.mode("overwrite").parquet(f"{out}/ledger")
     ledger = spark.read.parquet(f"{out}/ledger")
-    _write_batch_outputs(ledger, store, out)
+    _write_batch_outputs(ledger, store, out, batch_id)
     return ledger.select("seq", "member_id", "error_code", "status")
 
 
@@ -202,7 +198,7 @@ def signup_retry_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return replay.retry_intervals(spark.read.parquet(path), block_of("seq", raw))
 
 
-def onboard_batch(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def onboard_batch(spark: SparkSession, tables_dir: str, out_dir: str | None = None, batch_id: int = 0) -> DataFrame:
     """Outcome of each onboarding request judged against the stored members only.
 
     Writes the outcomes, the member table with onboarded members upserted
@@ -214,14 +210,14 @@ def onboard_batch(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     judged = replay.onboard_batch(read_commands(spark, tables_dir, "onboarding_requests"), store, codes)
     replay.onboard_ledger(judged).write.mode("overwrite").parquet(f"{out}/ledger")
     ledger = spark.read.parquet(f"{out}/ledger")
-    _write_batch_outputs(ledger, store, out)
+    _write_batch_outputs(ledger, store, out, batch_id)
     return ledger.select("seq", "member_id", "error_code", "status", "goals")
 
 
-def _write_batch_outputs(ledger: DataFrame, store: DataFrame, out: str) -> None:
-    """Write the outcomes, the member table and the events a ledger implies."""
+def _write_batch_outputs(ledger: DataFrame, store: DataFrame, out: str, batch_id: int) -> None:
+    """Write the outcomes, the member table and the events a ledger implies; events of other batches stay."""
     replay.outcomes_from_ledger(ledger).write.mode("overwrite").parquet(f"{out}/outcomes")
-    event_log.write_events(replay.events_from_ledger(ledger), f"{out}/events", batch_id=0)
+    event_log.write_events(replay.events_from_ledger(ledger), f"{out}/events", batch_id)
     replay.members_from_ledger(store, ledger).write.mode("overwrite").parquet(f"{out}/members")
 
 
@@ -246,19 +242,20 @@ def write_replay_ledger(spark: SparkSession, tables_dir: str, out_dir: str) -> D
     return spark.read.parquet(f"{out_dir}/ledger")
 
 
-def run_replay(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, DataFrame]:
+def run_replay(spark: SparkSession, tables_dir: str, out_dir: str, batch_id: int = 0) -> dict[str, DataFrame]:
     """Replay the command log and write its outputs under ``out_dir``.
 
     The ledger is written once and every output derives from it, so the
     replay plan runs once.  Tables: ``ledger``, ``outcomes``, ``members``
     (flat layout) and ``events`` (partitioned by event type).  Every write
     replaces its own folder, so a rerun on the same input leaves each table
-    unchanged.
+    unchanged.  A run with another ``batch_id`` adds its events to those of
+    earlier ones.
     """
     store = read_table(spark, tables_dir, "member_store")
     ledger = write_replay_ledger(spark, tables_dir, out_dir)
     replay.outcomes_from_ledger(ledger).write.mode("overwrite").parquet(f"{out_dir}/outcomes")
-    event_log.write_events(replay.events_from_ledger(ledger), f"{out_dir}/events", batch_id=0)
+    event_log.write_events(replay.events_from_ledger(ledger), f"{out_dir}/events", batch_id)
     replay.members_from_ledger(store, ledger).write.mode("overwrite").parquet(f"{out_dir}/members")
     return {
         "ledger": ledger,
@@ -278,9 +275,9 @@ def member_table_after_replay(spark: SparkSession, tables_dir: str, out_dir: str
     return run_replay(spark, tables_dir, _out(spark, "member_table_after_replay", out_dir))["members"]
 
 
-def write_member_events(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The replay's events appended to a durable log partitioned by event type, read back."""
-    return run_replay(spark, tables_dir, _out(spark, "write_member_events", out_dir))["events"]
+def write_member_events(spark: SparkSession, tables_dir: str, out_dir: str | None = None, batch_id: int = 0) -> DataFrame:
+    """The replay's events appended, as batch ``batch_id``, to a durable log partitioned by event type, read back."""
+    return run_replay(spark, tables_dir, _out(spark, "write_member_events", out_dir), batch_id)["events"]
 
 
 def _ledger(spark: SparkSession, tables_dir: str, job: str = "replay_ledger") -> DataFrame:
@@ -299,20 +296,20 @@ def rejection_statuses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return led.filter(F.col("error_code").isNotNull()).select("seq", "error_code", "status", "detail")
 
 
-def _outcome_counts(spark: SparkSession, tables_dir: str, command: str) -> DataFrame:
-    led = _ledger(spark, tables_dir).filter(F.col("command") == command)
-    return (led.groupBy(F.coalesce(F.col("error_code"), F.lit("ACCEPTED")).alias("outcome"))
+def _outcome_counts(judged: DataFrame) -> DataFrame:
+    return (judged.groupBy(F.coalesce(F.col("error_code"), F.lit("ACCEPTED")).alias("outcome"))
             .agg(F.count("*").alias("requests")))
 
 
 def signup_outcome_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Registration outcomes of the replay counted by error code (ACCEPTED included)."""
-    return _outcome_counts(spark, tables_dir, "register")
+    signups, _, store = replay_tables(spark, tables_dir)  # onboarding never changes who can register
+    return _outcome_counts(replay.register_batch(signups, store))
 
 
 def onboarding_outcome_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Onboarding outcomes of the replay counted by error code (ACCEPTED included)."""
-    return _outcome_counts(spark, tables_dir, "onboard")
+    return _outcome_counts(_ledger(spark, tables_dir).filter(F.col("command") == "onboard"))
 
 
 def _members_after_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -524,7 +521,7 @@ def approx_distinct_signup_emails(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def approx_top_signup_emails(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Emails carrying a large share of valid sign-ups, with estimated request counts (Misra-Gries)."""
+    """Emails carrying a large share of valid sign-ups, with their request counts."""
     return sketches.heavy_hitters(_valid_signup_emails(spark, tables_dir), "email_norm", min_share=0.0075)
 
 
@@ -542,13 +539,13 @@ def write_api_ledger(spark: SparkSession, tables_dir: str, out_dir: str) -> Data
     return spark.read.parquet(f"{out_dir}/ledger")
 
 
-def run_api_log(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, DataFrame]:
+def run_api_log(spark: SparkSession, tables_dir: str, out_dir: str, batch_id: int = 0) -> dict[str, DataFrame]:
     """Serve the API log and write responses, the member table and the event log under ``out_dir``."""
     store = read_table(spark, tables_dir, "member_store")
     ledger = write_api_ledger(spark, tables_dir, out_dir)
     api.api_responses(ledger, store, goal_codes(spark, tables_dir)).write.mode("overwrite").parquet(
         f"{out_dir}/responses")
-    event_log.write_events(replay.events_from_ledger(ledger), f"{out_dir}/events", batch_id=0)
+    event_log.write_events(replay.events_from_ledger(ledger), f"{out_dir}/events", batch_id)
     replay.members_from_ledger(store, ledger).write.mode("overwrite").parquet(f"{out_dir}/members")
     return {"responses": spark.read.parquet(f"{out_dir}/responses"),
             "members": spark.read.parquet(f"{out_dir}/members"),
@@ -590,12 +587,12 @@ def _tasks(spark: SparkSession, tables_dir: str, job: str = "intent_tasks") -> D
     return write_intent_tasks(spark, tables_dir, new_work_dir(spark, job))
 
 
-def run_intents(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, DataFrame]:
+def run_intents(spark: SparkSession, tables_dir: str, out_dir: str, batch_id: int = 0) -> dict[str, DataFrame]:
     """Run every intent and write tasks, the member table and the event log under ``out_dir``."""
     store = read_table(spark, tables_dir, "member_store")
     tasks = write_intent_tasks(spark, tables_dir, out_dir)
     ledger = intents.intent_ledger(tasks)
-    event_log.write_events(replay.events_from_ledger(ledger), f"{out_dir}/events", batch_id=0)
+    event_log.write_events(replay.events_from_ledger(ledger), f"{out_dir}/events", batch_id)
     replay.members_from_ledger(store, ledger).write.mode("overwrite").parquet(f"{out_dir}/members")
     (tasks.filter(F.col("error_code") == "INTENT_MALFORMED").select("seq", "ts", "body")
      .write.mode("overwrite").parquet(f"{out_dir}/quarantine"))
@@ -667,7 +664,7 @@ def conversation_followups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_chat_intake(spark: SparkSession, tables_dir: str, out_dir: str, model: conversations.IntentModel | None = None,
-                    as_of: dt.datetime | None = None) -> dict[str, DataFrame]:
+                    as_of: dt.datetime | None = None, batch_id: int = 0) -> dict[str, DataFrame]:
     """Chat transcripts to members: writes intents, tasks, outcomes, the member table and the events under ``out_dir``.
 
     Intents and tasks are written before they are used, so the model runs once per user turn
@@ -683,7 +680,7 @@ def run_chat_intake(spark: SparkSession, tables_dir: str, out_dir: str, model: c
     complete = conversations.first_complete_intents(found)
     tasks = written(chat.intake_tasks(complete, store, F.lit(as_of or DEFAULT_CHAT_AS_OF).cast("timestamp"), codes), "tasks")
     ledger = intents.intent_ledger(tasks)
-    event_log.write_events(replay.events_from_ledger(ledger), f"{out_dir}/events", batch_id=0)
+    event_log.write_events(replay.events_from_ledger(ledger), f"{out_dir}/events", batch_id)
     return {"outcomes": written(chat.intake_outcomes(found, complete, tasks), "outcomes"),
             "members": written(replay.members_from_ledger(store, ledger), "members"),
             "events": event_log.read_events(spark, f"{out_dir}/events")}

@@ -128,7 +128,7 @@ NAME_IN_TEXT = (r"(?:[Mm]y name is|[Nn]ame:|[Nn]ame is|I'm|I am|[Cc]all me|[Tt]h
 
 #: A turn that is nothing but a name, as when answering "your name?".
 _GREETING = r"(?!(?i:hi|hello|hey|yo|thanks|thank|ok|okay|sure|yes|no|exit|bye|good|great)\b)"
-BARE_NAME = rf"\A{_GREETING}({_PARTICLES}{_NAME_WORD}(?:\s+{_PARTICLES}{_NAME_WORD})*)\z"
+BARE_NAME = rf"\A{_GREETING}({_PARTICLES}{_NAME_WORD}(?:\s+{_PARTICLES}{_NAME_WORD})+)\z"
 
 #: Plain-language phrases for each goal code (matched on lower-cased text).
 GOAL_PHRASES = {

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from memberflow.functions.members import canonical_member_id, normalise_email
 from memberflow.functions.messages import first_name, goal_labels, welcome_line
 from memberflow.sources.store import clean_members
+from memberflow.sources.tables import with_null_safe_key
 
 
 def member_view(loaded: DataFrame) -> DataFrame:
@@ -44,7 +45,8 @@ def get_members(lookups: DataFrame, loaded: DataFrame) -> DataFrame:
     keyed = lookups.select("seq", canonical_member_id(F.col("raw_id")).alias("member_id"))
     members = loaded.select(F.col("id").alias("member_id"), "email", "status", "goals", "problem",
                             F.lit(True).alias("_found"))
-    j = keyed.join(members, "member_id", "left")
+    j = (with_null_safe_key(keyed, "member_id", "_key")
+         .join(members.withColumnRenamed("member_id", "_id"), F.col("_key") == F.col("_id"), "left"))
     error_code = (F.when(F.col("member_id").isNull(), F.lit("ID_INVALID"))
                   .when(F.col("_found").isNull(), F.lit("MEMBER_NOT_FOUND"))
                   .otherwise(F.col("problem")))

@@ -39,7 +39,7 @@ def api_ledger(requests: DataFrame, store: DataFrame, codes: Sequence[str] = GOA
 
 def api_registrations(parsed: DataFrame) -> DataFrame:
     """Checked sign-ups of a routed and parsed API log."""
-    email, name, body_error = signup_body_fields(F.col("_v"))
+    email, name, body_error = signup_body_fields(F.col("_v"), F.col("_numbers"))
     regs = parsed.filter(F.col("route") == "register").select(
         "seq", "ts", email.alias("email"), name.alias("full_name"), body_error.alias("_body_error"))
     return R.check_signups(regs, pre_error=F.col("_body_error"))

@@ -26,8 +26,8 @@ def parse_intent_messages(messages: DataFrame) -> DataFrame:
     INTENT_INCOMPLETE or null.  A ``missing_info`` member inside the body is
     ignored: the list is recomputed from the fields.
     """
-    messages = messages.withColumn("_v", J.parse(F.col("body")))
-    v = F.col("_v")
+    messages = messages.withColumn("_v", J.parse(F.col("body"))).withColumn("_numbers", J.parse_numbers_as_text(F.col("body")))
+    v, numbers = F.col("_v"), F.col("_numbers")
     fields = {name: J.member(v, name) for name in ("full_name", "email", "goals", "date_of_birth")}
     goals_type = J.type_of(fields["goals"])
     malformed = (v.isNull() | ~J.is_object(v)
@@ -37,12 +37,12 @@ def parse_intent_messages(messages: DataFrame) -> DataFrame:
         F.array(*[F.when(J.is_falsy(fields[name]), F.lit(name)) for name in REQUIRED_FIELDS]),
         lambda x: x.isNotNull())
     missing = F.when(malformed, F.array().cast("array<string>")).otherwise(missing)
-    goals = F.coalesce(J.elements_as_text(fields["goals"]), F.array().cast("array<string>"))
+    goals = F.coalesce(J.elements_as_text(fields["goals"], J.member(numbers, "goals")), F.array().cast("array<string>"))
     error = (F.when(malformed, F.lit("INTENT_MALFORMED"))
              .when(F.size(missing) > 0, F.lit("INTENT_INCOMPLETE")))
 
     def value(name):
-        return F.when(~malformed, J.as_text(fields[name]))
+        return F.when(~malformed, J.text_of(v, numbers, name))
 
     return messages.select(
         "seq", "ts", "task_id",

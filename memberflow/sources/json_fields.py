@@ -7,6 +7,9 @@ fields are read from it by path.  Everything stays a JVM expression.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,6 +24,19 @@ def parse(body: Column) -> Column:
     return F.when(listed.isNotNull(), F.variant_get(held, "$.v", "variant"))
 
 
+#: A number outside strings, after everything before it that is none (strings are skipped as a whole).
+_BEFORE_NUMBER = r'\G([^"0-9\-]*+(?:"[^"\\]*+(?:\\.[^"\\]*+)*+"[^"0-9\-]*+)*+)'
+_NUMBER = r"(-?[0-9][0-9.eE+\-]*+)"
+
+
+def parse_numbers_as_text(body: Column) -> Column:
+    """The body as a VARIANT whose numbers are strings, written as in the body; null if it has no number.
+
+    Parsing turns ``1.50`` into 1.5, so :func:`text_of` takes the text of numbers from here.
+    """
+    return F.when(body.rlike(r"[:,\[]\s*-?[0-9]"), parse(F.regexp_replace(body, _BEFORE_NUMBER + _NUMBER, '$1"$2"')))
+
+
 def type_of(v: Column) -> Column:
     """Type name of a variant value: STRING, BIGINT, BOOLEAN, VOID (JSON null), ARRAY<..>, OBJECT<..>."""
     return F.schema_of_variant(v)
@@ -49,12 +65,19 @@ def as_text(field: Column) -> Column:
     return F.try_variant_get(field, "$", "string")
 
 
+def is_number(field: Column) -> Column:
+    t = type_of(field)
+    return F.coalesce(reduce(or_, (t.startswith(prefix) for prefix in NUMERIC_TYPE_PREFIXES)), F.lit(False))
+
+
+def text_of(v: Column, numbers: Column, name: str) -> Column:
+    """:func:`as_text` of a member, with a number exactly as it was written."""
+    return F.when(is_number(member(v, name)), as_text(member(numbers, name))).otherwise(as_text(member(v, name)))
+
+
 def is_falsy(field: Column) -> Column:
     """Absent, null, false, zero, an empty string, or an empty array or object."""
-    t = type_of(field)
-    numeric = F.lit(False)
-    for prefix in NUMERIC_TYPE_PREFIXES:
-        numeric = numeric | t.startswith(prefix)
+    t, numeric = type_of(field), is_number(field)
     return (field.isNull() | (t == "VOID")
             | ((t == "BOOLEAN") & (F.try_variant_get(field, "$", "boolean") == F.lit(False)))
             | (numeric & (F.try_variant_get(field, "$", "double") == F.lit(0.0)))
@@ -68,9 +91,16 @@ def array_elements(field: Column) -> Column:
     return F.try_variant_get(field, "$", "array<variant>")
 
 
-def elements_as_text(field: Column) -> Column:
-    """Elements of a JSON array as text (strings decoded, others as JSON text, nulls kept)."""
-    return F.transform(array_elements(field), lambda x: F.try_variant_get(x, "$", "string"))
+def elements_as_text(field: Column, numbers: Column | None = None) -> Column:
+    """Elements of a JSON array as text (strings decoded, others as JSON text, nulls kept).
+
+    ``numbers`` is the same array with its numbers as text.
+    """
+    texts = F.transform(array_elements(field), as_text)
+    if numbers is None:
+        return texts
+    exact = F.zip_with(array_elements(field), array_elements(numbers), lambda x, n: F.when(is_number(x), as_text(n)).otherwise(as_text(x)))
+    return F.when(F.exists(array_elements(field), is_number), exact).otherwise(texts)
 
 
 def has_non_string_element(field: Column) -> Column:
