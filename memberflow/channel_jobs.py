@@ -32,7 +32,7 @@ def _judged(tables: TableSet, requests: C.Requests, keys: DataFrame, tables_dir:
     """The ledger of all requests, written aside and read back."""
     with Reuse() as reuse:
         ledger = C.channel_ledger(requests, keys, goal_codes(tables.spark, tables_dir), reuse)
-        return tables.read_staged(tables.stage("ledger", ledger), ledger.schema)
+        return tables.read_staged([tables.stage("ledger", ledger)], ledger.schema)
 
 
 def all_channel_ledger(spark: SparkSession, tables_dir: str, job: str = "all_channels") -> DataFrame:
@@ -124,7 +124,7 @@ def recover_stranded_members(spark: SparkSession, tables_dir: str, out_dir: str
     C.refuse_reused_ids(ledger, store)
     staged = tables.stage("repairs", C.stranded_repairs(ledger))
     schema = C.stranded_repairs(ledger).schema
-    repairs = tables.read_staged(staged, schema)
+    repairs = tables.read_staged([staged], schema)
     made = repairs.filter("repair_seq is not null")
     members = R.apply_onboardings(R.members_from_ledger(store, ledger), made.withColumnRenamed("onboarded_at", "ts"))
     events = made.select(F.col("repair_seq").alias("seq"), F.lit(MEMBER_ONBOARDED).alias("event_type"), "member_id",

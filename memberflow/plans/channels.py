@@ -33,7 +33,8 @@ from memberflow.sources.tables import distinct_commands, read_table
 SIGNUPS, ONBOARDS, API, INTENTS = "signup_requests", "onboarding_requests", "api_requests", "intent_messages"
 
 #: What an intent asks of the onboarding that follows its registration; null for other channels.
-NEXT_STEP = ("next_error", "next_goals", "next_date_of_birth")
+NEXT_STEP = {"next_error": "string", "next_goals": "array<string>", "next_date_of_birth": "date"}
+REGISTRATION_KEEPS = ("source", *NEXT_STEP)
 #: Codes of request bodies and messages that cannot be read as a command.
 UNREADABLE = ("BODY_MALFORMED", "FIELD_REQUIRED", "INTENT_MALFORMED", "INTENT_INCOMPLETE")
 
@@ -72,46 +73,72 @@ def _from(df: DataFrame, source: str) -> DataFrame:
 
 def _registrations(signups: DataFrame, parsed_api: DataFrame, messages: DataFrame, codes: Sequence[str]) -> DataFrame:
     """Every request to register a member, checked."""
-    nothing = {"next_error": "string", "next_goals": "array<string>", "next_date_of_birth": "date"}
     others = (_from(R.check_signups(signups), SIGNUPS).unionByName(_from(api.api_registrations(parsed_api), API))
-              .select("*", *[R.null_of(kind).alias(name) for name, kind in nothing.items()]))
+              .select("*", *[R.null_of(kind).alias(name) for name, kind in NEXT_STEP.items()]))
     intents = parse_intent_messages(messages).select(
         "seq", "ts", "email", "full_name", F.col("error_code").alias("_message_error"),
         intent_onboarding_error(F.col("goals"), F.col("date_of_birth"), F.col("ts"), codes).alias("next_error"),
         clean_goal_set(F.col("goals"), codes).alias("next_goals"), J.iso_date(F.col("date_of_birth")).alias("next_date_of_birth"))
-    return others.unionByName(_from(R.check_signups(intents, F.col("_message_error"), NEXT_STEP), INTENTS))
+    return others.unionByName(_from(R.check_signups(intents, F.col("_message_error"), tuple(NEXT_STEP)), INTENTS))
 
 
-def channel_ledger(requests: Requests, keys: DataFrame, codes: Sequence[str] = GOAL_CODES,
-                   reuse: Callable[[DataFrame], DataFrame] = no_reuse) -> DataFrame:
-    """Judge all requests against members given as keys (``id, email_norm, stored_onboarded``).
+def parse_requests(requests: Requests, codes: Sequence[str] = GOAL_CODES,
+                   reuse: Callable[[DataFrame], DataFrame] = no_reuse) -> tuple[DataFrame, DataFrame]:
+    """All registrations, and all onboardings and gets, with the checks that need no other request.
 
-    Copies of a request may be in ``requests``.  Returns the columns of the replay ledger with ``source``
-    and the next step of intents.  An intent that registers a member has two rows, for both of its
-    steps; API requests to unknown routes have none.
+    Copies of a request may be in ``requests``.  API requests to unknown routes are in neither.
     """
     requests = requests.each(distinct_commands)
     parsed_api = reuse(with_parsed_body(routed(requests.api)))
-    checked = reuse(_registrations(requests.signups, parsed_api, requests.messages, codes))
-    keep = ("source", *NEXT_STEP)
-    judged = reuse(R.judge_registrations(checked, R.accepted_registrations(checked, keys), keep))
-
-    created = judged.filter(F.col("error_code").isNull())
-    completed = (F.col("source") == INTENTS) & F.col("next_error").isNull()
-    new = created.select(F.col("member_id").alias("id"), F.col("seq").alias("registered_seq"), completed.alias("stored_onboarded"))
-    second_steps = created.filter(F.col("source") == INTENTS).select(
+    lookups = _from(R.check_onboardings(requests.onboards, codes).withColumn("route", F.lit("onboard")), ONBOARDS)
+    return (_registrations(requests.signups, parsed_api, requests.messages, codes),
+            lookups.unionByName(_from(api.api_lookups(parsed_api, codes), API)))
+
+
+def judge_registrations(registrations: DataFrame, taken: DataFrame) -> DataFrame:
+    """Outcome of each registration, given the emails that are taken from the start (``email_norm``)."""
+    return R.judge_registrations(registrations, R.accepted_registrations(registrations, taken), REGISTRATION_KEEPS)
+
+
+def _completed() -> Column:
+    return (F.col("source") == INTENTS) & F.col("next_error").isNull()
+
+
+def created_members(judged: DataFrame) -> DataFrame:
+    """The registrations that made a member, as targets of later requests."""
+    return judged.filter(F.col("error_code").isNull()).select(
+        F.col("member_id").alias("id"), F.col("seq").alias("registered_seq"), _completed().alias("stored_onboarded"))
+
+
+def registration_ledger(judged: DataFrame) -> DataFrame:
+    """Ledger rows of judged registrations; an intent that made a member has a second row for its onboarding."""
+    second = judged.filter(F.col("error_code").isNull() & (F.col("source") == INTENTS)).select(
         "seq", "ts", F.lit(None).cast("string").alias("member_id_raw"), "member_id", F.col("next_error").alias("error_code"),
-        F.when(completed, F.col("next_goals")).alias("goals"), F.when(completed, F.col("next_date_of_birth")).alias("date_of_birth"), *keep)
+        F.when(_completed(), F.col("next_goals")).alias("goals"), F.when(_completed(), F.col("next_date_of_birth")).alias("date_of_birth"),
+        *REGISTRATION_KEEPS)
+    return R.register_ledger(judged, REGISTRATION_KEEPS).unionByName(R.onboard_ledger(second, REGISTRATION_KEEPS))
 
-    lookups = _from(R.check_onboardings(requests.onboards, codes).withColumn("route", F.lit("onboard")), ONBOARDS)
-    lookups = lookups.unionByName(_from(api.api_lookups(parsed_api, codes), API))
-    resolved = reuse(R.resolve_targets(lookups, R.member_targets(keys).unionByName(new)))
+
+def lookup_ledger(lookups: DataFrame, targets: DataFrame, reuse: Callable[[DataFrame], DataFrame] = no_reuse) -> DataFrame:
+    """Ledger rows of onboardings and gets, given all members that they may name (``id, registered_seq, stored_onboarded``)."""
+    resolved = reuse(R.resolve_targets(lookups, targets))
     onboards = resolved.filter(F.col("route") == "onboard")
     onboarded = R.judge_onboardings(onboards, R.accepted_onboardings(onboards), ["source"])
+    gets = resolved.filter(F.col("route") == "get")
+    return (R.onboard_ledger(onboarded, ["source"]).unionByName(api.get_ledger(gets, ["source"]))
+            .select("*", *[R.null_of(kind).alias(name) for name, kind in NEXT_STEP.items()]))
+
 
-    return (R.register_ledger(judged, keep).unionByName(R.onboard_ledger(second_steps, keep))
-            .unionByName(R.onboard_ledger(onboarded, ["source"]), allowMissingColumns=True)
-            .unionByName(api.get_ledger(resolved.filter(F.col("route") == "get"), ["source"]), allowMissingColumns=True))
+def channel_ledger(requests: Requests, keys: DataFrame, codes: Sequence[str] = GOAL_CODES,
+                   reuse: Callable[[DataFrame], DataFrame] = no_reuse) -> DataFrame:
+    """Judge all requests against members given as keys (``id, email_norm, stored_onboarded``).
+
+    Returns the columns of the replay ledger with ``source`` and the next step of intents.
+    """
+    registrations, lookups = parse_requests(requests, codes, reuse)
+    judged = reuse(judge_registrations(reuse(registrations), keys))
+    targets = R.member_targets(keys).unionByName(created_members(judged))
+    return registration_ledger(judged).unionByName(lookup_ledger(lookups, targets, reuse))
 
 
 def keys_after_events(keys: DataFrame, events: DataFrame) -> DataFrame:

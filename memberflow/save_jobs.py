@@ -32,7 +32,7 @@ def member_events_from_saves(spark: SparkSession, tables_dir: str, out_dir: str
     with Reuse() as reuse:
         found = P.events_behind_saves(*_store_and_saves(spark, tables_dir), goal_codes(spark, tables_dir), reuse)
         staged = tables.stage("saves", found)
-    written = tables.read_staged(staged, found.schema)
+    written = tables.read_staged([staged], found.schema)
     events = written.filter("event_type is not null").withColumnsRenamed({"save_seq": "seq", "id": "member_id"})
     tables.publish([staged, stage_events(tables, events), tables.stage("quarantine", written.filter("problem is not null").select("save_seq", "id", "problem"))])
     return written

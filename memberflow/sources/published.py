@@ -46,11 +46,12 @@ class TableSet:
         rows.write.partitionBy(*partition_by).parquet(self._folder(staged))
         return staged
 
-    def stage_parts(self, name: str, rows: DataFrame, parts: Iterable[int]) -> list[Staged]:
-        """Write several parts aside at once; ``part`` names the part of each row, and every listed part has rows."""
+    def stage_parts(self, name: str, rows: DataFrame) -> list[Staged]:
+        """Write several parts aside at once: ``part`` names that of each row, and a large one gets several files."""
         run = uuid.uuid4().hex
-        rows.write.partitionBy("part").parquet(f"{self.root}/{name}/run={run}")
-        return [Staged(name, part, run) for part in parts]
+        rows.hint("rebalance", "part").write.partitionBy("part").parquet(f"{self.root}/{name}/run={run}")
+        parts = read_or_empty(self.spark, f"{self.root}/{name}/run={run}", T.StructType([T.StructField("part", T.LongType())]))
+        return [Staged(name, row.part, run) for row in parts.distinct().collect()]  # one row per part
 
     def publish(self, staged: Iterable[Staged]) -> None:
         """Make the staged parts current, all at once."""
@@ -68,9 +69,9 @@ class TableSet:
         wanted = current if parts is None else [p for p in parts if p in current]
         return self._read([Staged(name, p, current[p]) for p in wanted], schema)
 
-    def read_staged(self, staged: Staged, schema: T.StructType) -> DataFrame:
-        """A part as it was written, visible or not."""
-        return self._read([staged], schema)
+    def read_staged(self, staged: Sequence[Staged], schema: T.StructType) -> DataFrame:
+        """Parts of one table as they were written, visible or not."""
+        return self._read(staged, schema)
 
     def _folder(self, staged: Staged) -> str:
         return f"{self.root}/{staged.name}/run={staged.run}/part={staged.part}"
