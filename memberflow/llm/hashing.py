@@ -17,6 +17,8 @@ import pyarrow as pa
 SEPARATORS = b" \t\n\x0b\x0c\r"
 #: Texts are hashed in blocks of about this many bytes and at most so many rows, so memory does not follow the batch size.
 BLOCK_BYTES, BLOCK_ROWS = 4 << 20, 2048
+#: Hashing takes several 8-byte numbers for each byte, so words are hashed in slices of about this many bytes.
+SLICE_BYTES = 1 << 19
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _RANDOM = np.random.Generator(np.random.PCG64(20240229)).integers(1, 2**63, 256, dtype=np.uint64)
@@ -73,7 +75,7 @@ class Rolling:
         return mix((self.sums[length:length + n] - self.sums[:n]) * self.inverse[:n])
 
 
-def text_blocks(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+def text_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """(first row, row after the last, bytes, offsets) of consecutive rows; a null text is empty."""
     if len(texts) == 0:
         return
@@ -83,7 +85,7 @@ def text_blocks(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndar
     data = np.frombuffer(data, dtype=np.uint8) if data is not None else np.zeros(0, np.uint8)
     row = 0
     while row < len(texts):
-        stop = max(row + 1, int(np.searchsorted(bounds, bounds[row] + BLOCK_BYTES, "right")) - 1)
+        stop = max(row + 1, int(np.searchsorted(bounds, bounds[row] + block_bytes, "right")) - 1)
         stop = min(stop, row + BLOCK_ROWS)
         yield row, stop, data[bounds[row]:bounds[stop]], bounds[row:stop + 1] - bounds[row]
         row = stop
@@ -114,8 +116,18 @@ def word_spans(data: np.ndarray, offsets: np.ndarray,
 
 
 def word_symbols(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bool = False) -> np.ndarray:
-    """A hash of each word; ``lower`` folds A-Z first."""
-    return Rolling(_RANDOM[_LOWER[data] if lower else data]).spans(starts, ends)
+    """A hash of each word; ``lower`` folds A-Z first.
+
+    A word's hash does not depend on its place, so the words are hashed about SLICE_BYTES at a time.
+    """
+    out, table = np.empty(len(starts), dtype=np.uint64), _RANDOM[_LOWER] if lower else _RANDOM
+    first = 0
+    while first < len(starts):
+        stop = max(first + 1, int(np.searchsorted(ends, starts[first] + SLICE_BYTES, "right")))
+        low = starts[first]
+        out[first:stop] = Rolling(table[data[low:ends[stop - 1]]]).spans(starts[first:stop] - low, ends[first:stop] - low)
+        first = stop
+    return out
 
 
 def signed(h: np.ndarray) -> np.ndarray:

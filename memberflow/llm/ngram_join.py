@@ -67,6 +67,18 @@ def _prefix(sizes: np.ndarray, percent: int, shared: int) -> np.ndarray:
     return np.minimum(sizes, sizes - (percent * sizes + 99) // 100 + shared)
 
 
+def _parities(value: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The parity bits of each text, 64 to a number; text i has the shingles from ends[i] to ends[i + 1]."""
+    out = []
+    for low in range(0, len(ends) - 1, 128):  # counting takes eight bytes for each bit
+        high = min(low + 128, len(ends) - 1)
+        text = np.repeat(np.arange(high - low), np.diff(ends[low:high + 1]))
+        classes = (value[ends[low]:ends[high]] % np.uint64(PARITY_BITS)).astype(np.int64)
+        odd = (np.bincount(text * PARITY_BITS + classes, minlength=PARITY_BITS * (high - low)) & 1).astype(np.uint8)
+        out.append(np.packbits(odd.reshape(-1, 64), axis=1, bitorder="little").view("<i8").ravel())
+    return np.concatenate(out)
+
+
 def _describe(size: int, percent: int):
     """Per text its set (hash, size, parity bits); besides, frequent shingles with their counts and sampled prefix shingles."""
     names = ["doc_id", "set", "n", "bits", "shingle", "texts"]
@@ -83,8 +95,7 @@ def _describe(size: int, percent: int):
                 ends = np.concatenate([[0], np.cumsum(n)])
                 sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(value + np.uint64(77)), dtype=np.uint64)])
                 whole = combine(sums[ends[1:]] - sums[ends[:-1]], n)
-                parity = np.bincount(text * PARITY_BITS + (value % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS * (stop - start)) % 2
-                bits = np.packbits(parity.astype(np.uint8).reshape(-1, 64), axis=1, bitorder="little").view("<i8").ravel()
+                bits = _parities(value, ends)
                 yield rows(stop - start, doc_id=batch.column("doc_id").slice(start, stop - start), set=pa.array(signed(whole)),
                            n=pa.array(n), bits=pa.ListArray.from_arrays(pa.array(np.arange(0, len(bits) + 1, PARITY_BITS // 64), pa.int32()), pa.array(bits)))
                 shingle, texts = np.unique(value, return_counts=True)

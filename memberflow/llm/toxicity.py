@@ -18,20 +18,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from memberflow.llm.hashing import text_blocks, word_spans
+from memberflow.llm.hashing import text_blocks, word_spans, word_symbols
 
 BUCKETS = 1 << 17
 SIZE = 8
 #: Lengths in bytes of the n-grams; a word's first and last n-gram hold the space beside it.
 GRAMS = (4, 6)
-#: At most about this many toxic texts train the model, and twice as many others.
-SAMPLE = 1200
+#: At most about this many toxic texts train the model, and twice as many others; either kind has about so many bytes at most.
+SAMPLE, SAMPLE_BYTES = 1200, 32 << 20
 #: Batches of 32 texts, however few texts there are; the step size of embeddings.
-STEPS, RATE = 800, 1500.0
+STEPS, RATE = 800, 0.4
 #: Neutral n-grams added to every average, so that a few odd n-grams do not decide a short text.
 NEUTRAL = 50
-#: Buckets in fewer training texts than this stay neutral.
-LEAST_TEXTS = 5
+#: Texts are taken apart in blocks of about this many bytes.
+BLOCK_BYTES = 1 << 19
 
 _FOLD = np.arange(256, dtype=np.uint32)
 _FOLD[65:91] += 32
@@ -39,7 +39,11 @@ _FOLD[list(b"\t\n\x0b\x0c\r.,;:!?\"'()")] = 32
 
 
 def features(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """(text, bucket) of every n-gram and word, one array pair for each kind."""
+    """(text, bucket) of every word and n-gram, one array pair for each kind."""
+    starts, ends, before = word_spans(_FOLD[data].astype(np.uint8), offsets)
+    if len(starts):
+        word = word_symbols(data, starts, ends, lower=True)
+        yield np.repeat(np.arange(len(offsets) - 1), np.diff(before)), (word >> np.uint64(64 - 17)).astype(np.int64)
     folded = np.append(_FOLD[data], np.uint32(32))
     text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
     left = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(data)) + 1
@@ -69,27 +73,22 @@ class ToxicityModel:
 
 
 def _bags(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text, bucket and share in the text's average, for each distinct bucket of each text; rare buckets left out."""
-    parts = []
-    for start, stop, data, offsets in text_blocks(texts):
-        found = list(features(data, offsets))
-        keys = np.concatenate([t * BUCKETS + b for t, b in found]) if found else np.zeros(0, np.int64)
-        keys, count = np.unique(keys, return_counts=True)
+    """The distinct buckets of each text and their shares in its average; text i has those from bounds[i] to bounds[i + 1]."""
+    sizes, buckets, shares = [], [], []
+    for start, stop, data, offsets in text_blocks(texts, BLOCK_BYTES):
+        keys = [t * BUCKETS + b for t, b in features(data, offsets)]
+        keys, count = np.unique(np.concatenate(keys) if keys else np.zeros(0, np.int64), return_counts=True)
         text = keys // BUCKETS
-        share = count / (np.bincount(text, count, minlength=stop - start)[text] + NEUTRAL)
-        parts.append(((text + start).astype(np.int32), (keys % BUCKETS).astype(np.int32), share.astype(np.float32)))
-    common = sum(np.bincount(bucket, minlength=BUCKETS) for _, bucket, _ in parts) >= LEAST_TEXTS
-    for i, part in enumerate(parts):
-        kept = common[part[1]]
-        parts[i] = tuple(x[kept] for x in part)
-    return tuple(np.concatenate(p) for p in zip(*parts))
+        sizes.append(np.bincount(text, minlength=stop - start))
+        buckets.append((keys % BUCKETS).astype(np.int32))
+        shares.append((count / (np.bincount(text, count, minlength=stop - start)[text] + NEUTRAL)).astype(np.float32))
+    return np.concatenate([[0], np.cumsum(np.concatenate(sizes))]), np.concatenate(buckets), np.concatenate(shares)
 
 
 def train(texts: pa.Array, toxic: np.ndarray, steps: int = STEPS) -> ToxicityModel:
     """Gradient descent with per-parameter steps over small batches; the same rows give the same model."""
     r = np.random.default_rng(7)
-    text, bucket, share = _bags(texts)
-    bounds = np.searchsorted(text, np.arange(len(toxic) + 1))
+    bounds, bucket, share = _bags(texts)
     used = np.flatnonzero(np.bincount(bucket, minlength=BUCKETS))
     place = np.zeros(BUCKETS, dtype=np.int32)
     place[used] = np.arange(len(used))
@@ -97,6 +96,8 @@ def train(texts: pa.Array, toxic: np.ndarray, steps: int = STEPS) -> ToxicityMod
     embedding = r.normal(0, 0.1, (len(used), SIZE)).astype(np.float32)
     softmax, bias = r.normal(0, 0.5, SIZE).astype(np.float32), 0.0
     seen_softmax, seen_bias = 1e-8, 1e-8
+    # Short texts have larger shares: what a step changes in a text's score stays the same.
+    rate = np.float32(RATE * len(toxic) / max(1e-9, float((share * share).sum())))
     weight = np.where(toxic == 1, (toxic == 0).sum() / (2 * max(1, (toxic == 1).sum())), 1).astype(np.float32)
     batches = max(1, len(toxic) // 32)
     for _ in range(-(-steps // batches)):
@@ -114,7 +115,7 @@ def train(texts: pa.Array, toxic: np.ndarray, steps: int = STEPS) -> ToxicityMod
             # all n-grams of a text are pushed along the softmax direction by their share
             push = np.bincount(ids, w[:, 0] * error[doc], minlength=len(used)).astype(np.float32)
             step = average.T @ error / len(batch)
-            embedding -= np.outer(np.float32(RATE) * push, softmax)
+            embedding -= np.outer(rate * push, softmax)
             seen_softmax += float(step @ step)
             softmax -= 0.05 * step / np.sqrt(seen_softmax)
             seen_bias += float(error.mean()) ** 2
@@ -124,19 +125,22 @@ def train(texts: pa.Array, toxic: np.ndarray, steps: int = STEPS) -> ToxicityMod
     return ToxicityModel(weights, float(bias))
 
 
-def fit_toxicity(labelled: DataFrame, sample: int = SAMPLE) -> ToxicityModel:
-    """Learn from ``labelled`` (text, toxic 0/1), of which a bounded sample chosen by hash trains the model.
+def fit_toxicity(labelled: DataFrame, sample: int = SAMPLE, sample_bytes: int = SAMPLE_BYTES) -> ToxicityModel:
+    """Learn from ``labelled`` (doc_id, text, toxic 0/1), of which a bounded sample chosen by hash trains the model.
 
-    Rows with a null are left out.  With one label only, or none, every text scores near that label (none: 0).
+    Rows with a null text or label are left out.  With one label only, or none, every text scores near
+    that label (none: 0).
     """
-    labelled = labelled.where("text is not null and toxic in (0, 1)").select("text", F.col("toxic").cast("int").alias("toxic"))
-    n = dict(labelled.groupBy("toxic").count().collect())
-    if len(n) < 2:
-        return ToxicityModel(np.zeros(BUCKETS), 5.0 if 1 in n else -5.0)
-    rate = F.when(F.col("toxic") == 1, sample / n[1]).otherwise(2 * sample / n[0])
-    rows = (labelled.withColumn("order", F.xxhash64("text")).where(F.pmod("order", F.lit(1_000_003)) < rate * 1_000_003)
-            .toPandas().sort_values(["order", "toxic"]))
-    return train(pa.array(rows["text"], pa.string()), rows["toxic"].to_numpy())
+    labelled = labelled.where("text is not null and toxic in (0, 1)").select("doc_id", "text", F.col("toxic").cast("int").alias("toxic"))
+    sizes = labelled.groupBy("toxic").agg(F.count("*").alias("texts"), F.sum(F.octet_length("text")).alias("bytes")).collect()
+    rate = {r.toxic: min((sample if r.toxic else 2 * sample) / r.texts, sample_bytes / max(1, r.bytes)) for r in sizes}
+    if len(rate) < 2:
+        return ToxicityModel(np.zeros(BUCKETS), 5.0 if 1 in rate else -5.0)
+    # Copies of a text are drawn one by one.
+    drawn = F.pmod("order", F.lit(1_000_003)) < F.when(F.col("toxic") == 1, rate[1]).otherwise(rate[0]) * 1_000_003
+    rows = (labelled.withColumn("order", F.xxhash64("doc_id", "text")).where(drawn).select("order", "text", "toxic")
+            .toArrow().sort_by([("order", "ascending"), ("toxic", "ascending")]))
+    return train(rows["text"].combine_chunks(), rows["toxic"].to_numpy())
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -145,7 +149,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, stop, data, offsets in text_blocks(batch.column("text")):
+            for start, stop, data, offsets in text_blocks(batch.column("text"), BLOCK_BYTES):
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(start, stop - start),
                                                   pa.array(shared.value.scores(data, offsets))], ["doc_id", "score"])
     return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))

@@ -24,6 +24,18 @@ def test_held_out_toxicity(spark, data_root):
     assert by_label[1] > 0.8 and by_label[0] < 0.05
 
 
+def test_a_rare_toxic_word_is_learnt(spark):
+    """The made-up word "zorgle" marks the only three toxic texts; misspelling it changes little."""
+    words = "the cat sat on a mat and saw some birds in old trees by the river".split()
+    r = random.Random(9)
+    text = lambda: " ".join(r.choice(words) for _ in range(12))
+    rows = [(i, text(), 0) for i in range(60)] + [(60 + i, f"{text()} you zorgle", 1) for i in range(3)]
+    model = fit_toxicity(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    new = [(0, f"{text()} you zorgle"), (1, f"{text()} you zorglee"), (2, text()), (3, text())]
+    score = {s.doc_id: s.score for s in score_toxicity(spark.createDataFrame(new, "doc_id long, text string"), model).collect()}
+    assert min(score[0], score[1]) > 0.2 > 0.01 > max(score[2], score[3])
+
+
 def test_odd_texts(spark):
     schema = "doc_id long, text string, lang string, nearest string, toxic int"
     rows = [(None, None, None, None, None), (1, "", "en", "x", 0), (1, "", "en", "x", 0), (2, "123 ?!", "en", "x", 1),
