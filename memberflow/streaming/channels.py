@@ -22,8 +22,8 @@ from memberflow.sources.published import Staged, TableSet
 from memberflow.sources.tables import goal_codes, read_table
 from memberflow.streaming.jobs import run_to_end, table_stream
 
-#: Buckets of emails, and as many of member ids.
-BUCKETS = 32
+#: Buckets of emails, and as many of member ids.  A micro-batch rewrites whole buckets, so large stores need more of them.
+BUCKETS = 8
 
 
 class ChannelState:
