@@ -80,7 +80,7 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The toxicity score of every document, learnt from four fifths of the labelled ones."""
     docs = _table(spark, tables_dir, "documents")
     labels = _table(spark, tables_dir, "labels").select("doc_id", "toxic").where(~_held_out())
-    model = toxicity.fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.fit_toxicity(docs, labels)
     return toxicity.score_toxicity(docs, model).select(
         "doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 

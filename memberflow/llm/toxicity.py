@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from memberflow.llm.hashing import text_blocks, word_spans, word_symbols
+from memberflow.llm.storage import stored
 
 BUCKETS = 1 << 17
 SIZE = 8
@@ -125,21 +126,28 @@ def train(texts: pa.Array, toxic: np.ndarray, steps: int = STEPS) -> ToxicityMod
     return ToxicityModel(weights, float(bias))
 
 
-def fit_toxicity(labelled: DataFrame, sample: int = SAMPLE, sample_bytes: int = SAMPLE_BYTES) -> ToxicityModel:
-    """Learn from ``labelled`` (doc_id, text, toxic 0/1), of which a bounded sample chosen by hash trains the model.
+def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, sample_bytes: int = SAMPLE_BYTES) -> ToxicityModel:
+    """Learn from documents (doc_id, text) with labels (doc_id, toxic 0/1), of which a bounded sample trains the model.
 
-    Rows with a null text or label are left out.  With one label only, or none, every text scores near
-    that label (none: 0).
+    The sample is drawn from the labels by a hash of doc_id, so only its own texts are moved.  Rows with a
+    null are left out.  With one label only, or none, every text scores near that label (none: 0).
     """
-    labelled = labelled.where("text is not null and toxic in (0, 1)").select("doc_id", "text", F.col("toxic").cast("int").alias("toxic"))
-    sizes = labelled.groupBy("toxic").agg(F.count("*").alias("texts"), F.sum(F.octet_length("text")).alias("bytes")).collect()
-    rate = {r.toxic: min((sample if r.toxic else 2 * sample) / r.texts, sample_bytes / max(1, r.bytes)) for r in sizes}
-    if len(rate) < 2:
-        return ToxicityModel(np.zeros(BUCKETS), 5.0 if 1 in rate else -5.0)
-    # Copies of a text are drawn one by one.
-    drawn = F.pmod("order", F.lit(1_000_003)) < F.when(F.col("toxic") == 1, rate[1]).otherwise(rate[0]) * 1_000_003
-    rows = (labelled.withColumn("order", F.xxhash64("doc_id", "text")).where(drawn).select("order", "text", "toxic")
-            .toArrow().sort_by([("order", "ascending"), ("toxic", "ascending")]))
+    labels = labels.where("doc_id is not null and toxic in (0, 1)").select(F.col("doc_id").alias("_of"), F.col("toxic").cast("int").alias("toxic")).distinct()
+    n = {r.toxic: r["count"] for r in labels.groupBy("toxic").count().collect()}
+    if len(n) < 2:
+        return ToxicityModel(np.zeros(BUCKETS), 5.0 if 1 in n else -5.0)
+
+    def drawn(rows: DataFrame, seed: int, rate: dict[int, float]) -> DataFrame:
+        chance = F.when(F.col("toxic") == 1, rate[1]).otherwise(rate[0])
+        return rows.where(F.pmod(F.xxhash64("_of", F.lit(seed)), F.lit(1_000_003)) < chance * 1_000_003)
+    chosen = drawn(labels, 1, {1: sample / n[1], 0: 2 * sample / n[0]})  # some thousand ids
+    texts = stored(docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("_of")).where("text is not null")
+                   .select("_of", "text", "toxic"), "training-texts")
+    size = {r.toxic: r.bytes for r in texts.groupBy("toxic").agg(F.sum(F.octet_length("text")).alias("bytes")).collect()}
+    if len(size) < 2:
+        return ToxicityModel(np.zeros(BUCKETS), 5.0 if 1 in size else -5.0)
+    rows = (drawn(texts, 2, {k: sample_bytes / max(1, size[k]) for k in (0, 1)}).withColumn("order", F.xxhash64("_of", "text"))
+            .select("order", "text", "toxic").toArrow().sort_by([("order", "ascending"), ("toxic", "ascending")]))
     return train(rows["text"].combine_chunks(), rows["toxic"].to_numpy())
 
 

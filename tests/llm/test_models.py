@@ -30,7 +30,8 @@ def test_a_rare_toxic_word_is_learnt(spark):
     r = random.Random(9)
     text = lambda: " ".join(r.choice(words) for _ in range(12))
     rows = [(i, text(), 0) for i in range(60)] + [(60 + i, f"{text()} you zorgle", 1) for i in range(3)]
-    model = fit_toxicity(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = fit_toxicity(labelled, labelled)
     new = [(0, f"{text()} you zorgle"), (1, f"{text()} you zorglee"), (2, text()), (3, text())]
     score = {s.doc_id: s.score for s in score_toxicity(spark.createDataFrame(new, "doc_id long, text string"), model).collect()}
     assert min(score[0], score[1]) > 0.2 > 0.01 > max(score[2], score[3])
@@ -46,7 +47,7 @@ def test_odd_texts(spark):
             got = identify_languages(df, fit_languages(learn)).collect()
             assert len(got) == len(some) and all(0 <= r.score <= 1 for r in got)
             assert all((r.lang_pred == "und") == (r.doc_id in (None, 1, 2)) for r in got if learn is df)
-            assert all(0 <= r.score <= 1 for r in score_toxicity(df, fit_toxicity(learn)).collect())
+            assert all(0 <= r.score <= 1 for r in score_toxicity(df, fit_toxicity(learn, learn)).collect())
 
 
 def test_search_matches_brute_force(spark):
