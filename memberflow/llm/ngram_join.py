@@ -11,8 +11,8 @@ shingles must overlap (the prefix principle).  Frequent shingles come last in th
 ``choose_boundary`` sets the size between the two by weighing the pairs a set would emit against
 the entries its lists hold.  Sets just below it enter the lists as well, to meet larger partners.
 
-Sets with a key in common are compared in two steps.  First each set meets one partner, which
-ties large groups of near copies together.  Then only sets that are still in different groups
+Sets with a key in common are compared in two steps.  First each set meets one partner, the least
+edited set under a key, which ties large groups of near copies together.  Then only sets that are still in different groups
 meet, so that a group of n sets does not give n * n pairs.
 """
 
@@ -36,6 +36,8 @@ FREQUENT = 8192
 ROW_COST = 8
 #: Each set keeps, for so many classes of shingles, whether it has an odd number of them.
 PARITY_BITS = 4096
+#: The same for fewer classes: most unlike sets differ in these already.
+FOLDED_BITS = 256
 #: Texts compared with one other in the same task, on average.
 HUB_ROWS = 1000
 #: One in so many shingles is sampled to measure how long inverted lists are.
@@ -79,12 +81,16 @@ def _parities(value: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.concatenate(out)
 
 
+def _lists(values: np.ndarray, size: int) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.arange(0, len(values) + 1, size), pa.int32()), pa.array(values.view(np.int64)))
+
+
 def _describe(size: int, percent: int):
     """Per text its set (hash, size, parity bits); besides, frequent shingles with their counts and sampled prefix shingles."""
-    names = ["doc_id", "set", "n", "bits", "shingle", "texts"]
+    names = ["doc_id", "set", "n", "bits", "folded", "shingle", "texts"]
 
     def rows(count, /, **columns):
-        types = {"n": pa.int64(), "bits": pa.list_(pa.int64()), "texts": pa.int64()}
+        types = dict.fromkeys(["bits", "folded"], pa.list_(pa.int64()))
         return pa.RecordBatch.from_arrays([columns.get(c, pa.nulls(count, types.get(c, pa.int64()))) for c in names], names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,7 +103,8 @@ def _describe(size: int, percent: int):
                 whole = combine(sums[ends[1:]] - sums[ends[:-1]], n)
                 bits = _parities(value, ends)
                 yield rows(stop - start, doc_id=batch.column("doc_id").slice(start, stop - start), set=pa.array(signed(whole)),
-                           n=pa.array(n), bits=pa.ListArray.from_arrays(pa.array(np.arange(0, len(bits) + 1, PARITY_BITS // 64), pa.int32()), pa.array(bits)))
+                           n=pa.array(n), bits=_lists(bits, PARITY_BITS // 64), folded=_lists(
+                               np.bitwise_xor.reduce(bits.reshape(stop - start, -1, FOLDED_BITS // 64), axis=1).ravel(), FOLDED_BITS // 64))
                 shingle, texts = np.unique(value, return_counts=True)
                 often = texts > 1
                 yield rows(often.sum(), shingle=pa.array(signed(shingle[often])), texts=pa.array(texts[often]))
@@ -172,9 +179,11 @@ def _similar_to_hub(size: int, percent: int):
 def _could_link(a: str, b: str, percent: int) -> Column:
     """Sizes and parity bits allow the similarity: differing bits never outnumber the shingles that only one set has."""
     n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
-    differ = F.aggregate(F.zip_with(F.col(f"{a}.bits"), F.col(f"{b}.bits"), lambda x, y: F.bit_count(x.bitwiseXOR(y))),
-                         F.lit(0), lambda sum_, x: sum_ + x)
-    return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & (differ * (100 + percent) <= (n + m) * (100 - percent))
+    few = sum(F.bit_count(F.col(f"{a}.folded")[i].bitwiseXOR(F.col(f"{b}.folded")[i])) for i in range(FOLDED_BITS // 64))
+    all_ = F.aggregate(F.zip_with(F.col(f"{a}.bits"), F.col(f"{b}.bits"), lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+                       F.lit(0), lambda sum_, x: sum_ + x)
+    most = (n + m) * (100 - percent)
+    return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & (few * (100 + percent) <= most) & (all_ * (100 + percent) <= most)
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame, size: int, percent: int) -> DataFrame:
@@ -204,10 +213,10 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     doc_id gets the component of its equals, or null.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    seen = stored(docs.mapInArrow(_describe(size, percent), "doc_id long, set long, n long, bits array<long>, shingle long, texts long"), "sets")
-    rows = seen.where("n is not null").select("doc_id", "set", "n", "bits")
+    seen = stored(docs.mapInArrow(_describe(size, percent), "doc_id long, set long, n long, bits array<long>, folded array<long>, shingle long, texts long"), "sets")
+    rows = seen.where("n is not null").select("doc_id", "set", "n", "bits", "folded")
     sets = stored(rows.where("n > 0 and doc_id is not null").groupBy("set").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("bits").alias("bits")), "distinct-sets")
+        F.min("doc_id").alias("doc_id"), *[F.first(c).alias(c) for c in ("n", "bits", "folded")]), "distinct-sets")
 
     least = max(8, rows.count() // FREQUENT)
     often = seen.where("texts is not null").groupBy("shingle").agg(F.sum("texts").alias("texts")).where(F.col("texts") >= least)
@@ -220,23 +229,27 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     frequent.sort(order="shingle")
 
     keys = docs.mapInArrow(_keys(size, percent, boundary, frequent), "key long, set long")
-    live = keys.groupBy("key").agg(F.min("set").alias("hub"), F.max("set").alias("last")).where("hub < last").select("key", "hub")
+    live = keys.groupBy("key").agg(F.min("set").alias("a"), F.max("set").alias("b"), F.count("*").alias("listed")).where("a < b").select("key", "listed")
     members = stored(keys.join(live, "key").distinct(), "members")
-    info = sets.select("set", F.struct("n", "bits").alias("x"))
+    info = sets.select("set", F.struct("n", "bits", "folded").alias("x"))
 
-    def candidates(pairs: DataFrame) -> DataFrame:
+    def possible(pairs: DataFrame) -> DataFrame:
         return (pairs.join(info.select(F.col("set").alias("a"), F.col("x").alias("of_a")), "a")
                 .join(info.select(F.col("set").alias("b"), F.col("x").alias("of_b")), "b")
                 .where(_could_link("of_a", "of_b", percent)).drop("of_a", "of_b"))
-    to_hub = candidates(members.where("set != hub").select(F.col("set").alias("a"), F.col("hub").alias("b"))
-                        .groupBy("a", "b").agg(F.count("*").alias("keys")))
+
+    # An edit brings shingles that few other sets have, so the set whose keys are shared most is the least edited.
+    middle = members.groupBy("set").agg(F.sum("listed").alias("shared"))
+    hubs = members.join(middle, "set").groupBy("key").agg(F.max(F.struct("shared", "set")).alias("x")).select("key", F.col("x.set").alias("b"))
+    to_hub = possible(members.join(hubs, "key").where("set != b").groupBy(F.col("set").alias("a"), "b").agg(F.count("*").alias("keys")))
     best = to_hub.groupBy("a").agg(F.max(F.struct("keys", "b")).alias("x")).select("a", "x.b")
     links = _verified(best, docs, sets, size, percent)
 
     groups = connected(links)
     placed = members.join(groups, F.col("set") == F.col("node"), "left").select("key", "set", F.coalesce("root", "set").alias("root"))
     split = placed.groupBy("key").agg(F.min("root").alias("r"), F.max("root").alias("s")).where("r < s").select("key")
-    placed = stored(placed.join(split, "key").join(info, "set"), "split-keys")
+    placed = stored(placed.join(split, "key"), "split-keys")
+    placed = placed.join(info, "set")
     a, b = placed.alias("p"), placed.alias("q")
     across = (a.join(b, (F.col("p.key") == F.col("q.key")) & (F.col("p.set") < F.col("q.set")) & (F.col("p.root") != F.col("q.root"))
                      & _could_link("p.x", "q.x", percent))

@@ -54,6 +54,23 @@ def test_groups_match_brute_force(spark, monkeypatch, boundary):
     assert {k: (got[k], want[k]) for k in want if got[k] != want[k]} == {}
 
 
+def test_edited_copies_meet_their_source_and_not_each_other(spark, monkeypatch):
+    """Every copy has its own edits: similar to the source, yet not to most other copies."""
+    compared, verified = [], ngram_join._verified
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return verified(pairs, *rest)
+    monkeypatch.setattr(ngram_join, "_verified", counted)
+    source = [f"w{i}" for i in range(120)]
+    docs = [(0, " ".join(source))]
+    for k in range(1, 121):
+        docs.append((k, " ".join(source[:k % 110] + [f"edit{k}"] + source[k % 110 + 1:k % 110 + 6] + [f"more{k}"] + source[k % 110 + 7:])))
+    got = link_documents(spark.createDataFrame(docs, "doc_id long, text string").repartition(4), 4, 85).collect()
+    assert {x.doc_id: x.component_id for x in got} == {i: c for i, (_, c) in brute_force(docs, 4, 85).items()} == dict.fromkeys(range(121), 0)
+    assert sum(compared) < 3 * len(docs)
+
+
 def test_odd_rows(spark):
     schema = "doc_id long, text string, set string, n int, key int"
     text = "one two three four five six seven"
