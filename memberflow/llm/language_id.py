@@ -95,8 +95,11 @@ def _sample_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def fit_languages(labelled: DataFrame, sample: int = SAMPLE, clusters: int = CLUSTERS) -> LanguageModel:
-    """Learn from ``labelled`` (text, lang).  Rows with a null in either are left out; without any the model is empty."""
-    labelled = labelled.where("text is not null and lang is not null").select("text", F.col("lang").cast("string").alias("lang"))
+    """Learn from ``labelled`` (doc_id, text, lang).  Rows without text or lang are left out; without any the model is empty.
+
+    Rows are drawn by doc_id and text together, so copies of one text are drawn one by one.
+    """
+    labelled = labelled.where("text is not null and lang is not null").select("doc_id", "text", F.col("lang").cast("string").alias("lang"))
     seen = dict(labelled.select("text").mapInArrow(_document_frequencies, "dimension long, texts long")
                 .groupBy("dimension").sum("texts").collect())
     texts = seen.get(-1, 0)
@@ -105,8 +108,9 @@ def fit_languages(labelled: DataFrame, sample: int = SAMPLE, clusters: int = CLU
         return LanguageModel([], np.zeros((0, DIMENSIONS), np.float32), idf)
     sizes = labelled.groupBy("lang").agg(F.count("*").alias("n"))
     each = max(20, sample // sizes.count())
-    order = F.xxhash64("text")
-    some = (labelled.join(sizes, "lang").where(F.pmod(order, F.lit(1_000_003)) < F.lit(1_000_003.0 * each) / F.col("n"))
+    order = F.xxhash64("doc_id", "text")
+    # one row per language, and the model holds several centroids for each: broadcast, so that no text is shuffled
+    some = (labelled.join(F.broadcast(sizes), "lang").where(F.pmod(order, F.lit(1_000_003)) < F.lit(1_000_003.0 * each) / F.col("n"))
             .select("text", "lang", order.alias("order")).mapInArrow(_sample_counts, "lang string, order long, counts binary")
             .toPandas().sort_values(["lang", "order"]))
     languages, centroids = [], []

@@ -17,6 +17,14 @@ def test_held_out_languages(spark, data_root):
     assert right[0] > 0.97 and right[1] < 0.02
 
 
+def test_a_language_with_one_repeated_text_is_learnt(spark):
+    docs = spark.range(10_000).selectExpr("id doc_id", "if(id % 2 = 0, 'der kleine vogel singt', concat('the bird sings ', id)) text",
+                                          "if(id % 2 = 0, 'de', 'en') lang")
+    model = fit_languages(docs, sample=40)
+    assert set(model.languages) == {"de", "en"}
+    assert {(x.doc_id % 2, x.lang_pred) for x in identify_languages(docs, model).collect()} == {(0, "de"), (1, "en")}
+
+
 def test_held_out_toxicity(spark, data_root):
     tables = f"{data_root}/sf0.1"
     found = queries.document_toxicity(spark, tables).where("held_out").join(spark.read.parquet(f"{tables}/labels.parquet"), "doc_id")
