@@ -57,10 +57,15 @@ def api_lookups(parsed: DataFrame, codes: Sequence[str] = GOAL_CODES) -> DataFra
         F.when(onboard, goals).alias("goals_clean"), F.when(onboard, dob).alias("date_of_birth"))
 
 
-def get_ledger(resolved: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Ledger rows of gets whose member has been looked up."""
-    error = (F.when(F.col("member_id_canon").isNull(), F.lit("ID_INVALID"))
-             .when(F.col("found_as").isNull(), F.lit("MEMBER_NOT_FOUND")))
+def get_error() -> Column:
+    """Why a get has no answer, once its member has been looked up."""
+    return (F.when(F.col("member_id_canon").isNull(), F.lit("ID_INVALID"))
+            .when(F.col("found_as").isNull(), F.lit("MEMBER_NOT_FOUND")))
+
+
+def get_ledger(resolved: DataFrame, keep: Sequence[str] = (), error: Column | None = None) -> DataFrame:
+    """Ledger rows of gets whose member has been looked up; ``error`` if they are judged already."""
+    error = get_error() if error is None else error
     return resolved.select(
         "seq", F.lit("get").alias("command"), F.col("member_id_canon").alias("member_id"),
         error.alias("error_code"), outcome_status(error, 200).alias("status"),

@@ -86,18 +86,18 @@ def parse_requests(requests: Requests, codes: Sequence[str] = GOAL_CODES,
                    reuse: Callable[[DataFrame], DataFrame] = no_reuse) -> tuple[DataFrame, DataFrame]:
     """All registrations, and all onboardings and gets, with the checks that need no other request.
 
-    Copies of a request may be in ``requests``.  API requests to unknown routes are in neither.
+    Copies of a request may be in ``requests``; they collapse after parsing, when rows are smaller, and
+    leave the rows partitioned by ``seq``.  API requests to unknown routes are in neither.
     """
-    requests = requests.each(distinct_commands)
     parsed_api = reuse(with_parsed_body(routed(requests.api)))
     lookups = _from(R.check_onboardings(requests.onboards, codes).withColumn("route", F.lit("onboard")), ONBOARDS)
-    return (_registrations(requests.signups, parsed_api, requests.messages, codes),
-            lookups.unionByName(_from(api.api_lookups(parsed_api, codes), API)))
+    return (distinct_commands(_registrations(requests.signups, parsed_api, requests.messages, codes)),
+            distinct_commands(lookups.unionByName(_from(api.api_lookups(parsed_api, codes), API))))
 
 
-def judge_registrations(registrations: DataFrame, taken: DataFrame) -> DataFrame:
+def judge_registrations(registrations: DataFrame, taken: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Outcome of each registration, given the emails that are taken from the start (``email_norm``)."""
-    return R.judge_registrations(registrations, R.accepted_registrations(registrations, taken), REGISTRATION_KEEPS)
+    return R.judge_registrations(registrations, R.accepted_registrations(registrations, taken), (*REGISTRATION_KEEPS, *keep))
 
 
 def _completed() -> Column:
@@ -110,6 +110,19 @@ def created_members(judged: DataFrame) -> DataFrame:
         F.col("member_id").alias("id"), F.col("seq").alias("registered_seq"), _completed().alias("stored_onboarded"))
 
 
+def member_rows(judged: DataFrame) -> DataFrame:
+    """The registrations that made a member, as rows of the member table before any later request.
+
+    ``registered_seq`` is the registration, ``from_start`` tells whether its own intent onboarded the member.
+    """
+    done = lambda value: F.when(_completed(), value)
+    return judged.filter(F.col("error_code").isNull()).select(
+        F.col("member_id").alias("id"), F.col("email_norm").alias("email"), F.col("name_trim").alias("full_name"),
+        F.coalesce(done(F.lit("ONBOARDED")), F.lit("REGISTERED")).alias("status"), done(F.array_join("next_goals", ",")).alias("goals"),
+        done(F.col("next_date_of_birth")).alias("date_of_birth"), F.col("ts").alias("registered_at"), done(F.col("ts")).alias("onboarded_at"),
+        F.col("seq").alias("registered_seq"), F.coalesce(_completed(), F.lit(False)).alias("from_start"))
+
+
 def registration_ledger(judged: DataFrame) -> DataFrame:
     """Ledger rows of judged registrations; an intent that made a member has a second row for its onboarding."""
     second = judged.filter(F.col("error_code").isNull() & (F.col("source") == INTENTS)).select(
@@ -119,13 +132,31 @@ def registration_ledger(judged: DataFrame) -> DataFrame:
     return R.register_ledger(judged, REGISTRATION_KEEPS).unionByName(R.onboard_ledger(second, REGISTRATION_KEEPS))
 
 
-def lookup_ledger(lookups: DataFrame, targets: DataFrame, reuse: Callable[[DataFrame], DataFrame] = no_reuse) -> DataFrame:
-    """Ledger rows of onboardings and gets, given all members that they may name (``id, registered_seq, stored_onboarded``)."""
-    resolved = reuse(R.resolve_targets(lookups, targets))
-    onboards = resolved.filter(F.col("route") == "onboard")
-    onboarded = R.judge_onboardings(onboards, R.accepted_onboardings(onboards), ["source"])
-    gets = resolved.filter(F.col("route") == "get")
-    return (R.onboard_ledger(onboarded, ["source"]).unionByName(api.get_ledger(gets, ["source"]))
+def judge_lookups(lookups: DataFrame, targets: DataFrame, reuse: Callable[[DataFrame], DataFrame] = no_reuse) -> DataFrame:
+    """Onboardings and gets with their ``error_code``, given all members that they may name (``id, registered_seq, stored_onboarded``).
+
+    Only the columns that decide meet the members; whole requests stay where their ``seq`` put them.
+    """
+    named = reuse(R.resolve_targets(lookups.select("seq", "route", "member_id_canon", "pre_error", "post_error"), targets))
+    won = R.accepted_onboardings(named.filter(F.col("route") == "onboard")).select("seq", F.lit(True).alias("_won"))
+    judged = lookups.join(named.filter("found_as is not null").select("seq", "found_as"), "seq", "left").join(won, "seq", "left")
+    onboard = F.coalesce(R.onboarding_pre_winner_error(judged), F.when(F.col("_won").isNull(), F.lit("ALREADY_ONBOARDED")))
+    return judged.select(*lookups.columns, F.when(F.col("route") == "onboard", onboard).otherwise(api.get_error()).alias("error_code"))
+
+
+def onboarded_members(judged: DataFrame) -> DataFrame:
+    """The lookups that onboarded a member: ``member_id, ts, goals, date_of_birth``."""
+    return judged.filter((F.col("route") == "onboard") & F.col("error_code").isNull()).select(
+        F.col("member_id_canon").alias("member_id"), "ts", F.col("goals_clean").alias("goals"), "date_of_birth")
+
+
+def lookup_ledger(judged: DataFrame) -> DataFrame:
+    """Ledger rows of judged onboardings and gets."""
+    won = F.col("error_code").isNull()
+    onboards = judged.filter(F.col("route") == "onboard").select(
+        "seq", "ts", "member_id_raw", F.col("member_id_canon").alias("member_id"), "error_code", F.when(won, F.col("goals_clean")).alias("goals"),
+        F.when(won, F.col("date_of_birth")).alias("date_of_birth"), "source")
+    return (R.onboard_ledger(onboards, ["source"]).unionByName(api.get_ledger(judged.filter(F.col("route") == "get"), ["source"], F.col("error_code")))
             .select("*", *[R.null_of(kind).alias(name) for name, kind in NEXT_STEP.items()]))
 
 
@@ -135,10 +166,10 @@ def channel_ledger(requests: Requests, keys: DataFrame, codes: Sequence[str] = G
 
     Returns the columns of the replay ledger with ``source`` and the next step of intents.
     """
-    registrations, lookups = parse_requests(requests, codes, reuse)
-    judged = reuse(judge_registrations(reuse(registrations), keys))
+    registrations, lookups = map(reuse, parse_requests(requests, codes, reuse))
+    judged = reuse(judge_registrations(registrations, keys))
     targets = R.member_targets(keys).unionByName(created_members(judged))
-    return registration_ledger(judged).unionByName(lookup_ledger(lookups, targets, reuse))
+    return registration_ledger(judged).unionByName(lookup_ledger(reuse(judge_lookups(lookups, targets, reuse))))
 
 
 def keys_after_events(keys: DataFrame, events: DataFrame) -> DataFrame:
@@ -152,7 +183,12 @@ def keys_after_events(keys: DataFrame, events: DataFrame) -> DataFrame:
 
 def refuse_reused_ids(ledger: DataFrame, store: DataFrame) -> None:
     """Raise if a member that the ledger creates has the id of a stored one."""
-    reused = accepted(ledger, "register").select(F.col("member_id").alias("id"), "seq").join(store.select("id"), "id", "left_semi").take(3)
+    refuse_stored_ids(accepted(ledger, "register").select(F.col("member_id").alias("id"), "seq"), store)
+
+
+def refuse_stored_ids(created: DataFrame, store: DataFrame) -> None:
+    """Raise if a new member (``id, seq``) has the id of a stored one."""
+    reused = created.join(store.select("id"), "id", "left_semi").take(3)
     if reused:
         raise ReusedMemberId("ids of stored members given to new ones: " + ", ".join(f"{r.id} (seq {r.seq})" for r in reused))
 

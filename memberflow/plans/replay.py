@@ -326,11 +326,12 @@ def new_members_from_ledger(ledger: DataFrame) -> DataFrame:
                     null_of("timestamp").alias("onboarded_at")))
 
 
-def apply_onboardings(members: DataFrame, onboarded: DataFrame) -> DataFrame:
+def apply_onboardings(members: DataFrame, onboarded: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Set the profile of onboarded members in a flat member table.
 
     ``onboarded`` has one row per member: ``member_id, ts, goals,
-    date_of_birth``.  Untouched rows come back exactly as they were.
+    date_of_birth``.  Untouched rows come back exactly as they were, and
+    so do the further columns in ``keep``.
     """
     o = onboarded.select(F.col("member_id").alias("id"), F.col("ts").alias("_onb_ts"),
                          F.col("goals").alias("_onb_goals"), F.col("date_of_birth").alias("_onb_dob"),
@@ -345,7 +346,7 @@ def apply_onboardings(members: DataFrame, onboarded: DataFrame) -> DataFrame:
         F.when(hit, F.array_join(F.col("_onb_goals"), ",")).otherwise(F.col("goals")).alias("goals"),
         F.when(hit, F.col("_onb_dob")).otherwise(F.col("date_of_birth")).alias("date_of_birth"),
         "registered_at",
-        F.when(hit, F.col("_onb_ts")).otherwise(F.col("onboarded_at")).alias("onboarded_at"),
+        F.when(hit, F.col("_onb_ts")).otherwise(F.col("onboarded_at")).alias("onboarded_at"), *keep,
     )
 
 

@@ -47,9 +47,12 @@ class TableSet:
         return staged
 
     def stage_parts(self, name: str, rows: DataFrame) -> list[Staged]:
-        """Write several parts aside at once: ``part`` names that of each row, and a large one gets several files."""
+        """Write several parts aside at once: ``part`` names that of each row.
+
+        Each task writes a file per part, so the rows go to no other task first.
+        """
         run = uuid.uuid4().hex
-        rows.hint("rebalance", "part").write.partitionBy("part").parquet(f"{self.root}/{name}/run={run}")
+        rows.write.partitionBy("part").option("compression", "zstd").parquet(f"{self.root}/{name}/run={run}")
         parts = read_or_empty(self.spark, f"{self.root}/{name}/run={run}", T.StructType([T.StructField("part", T.LongType())]))
         return [Staged(name, row.part, run) for row in parts.distinct().collect()]  # one row per part
 

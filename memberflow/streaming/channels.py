@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from memberflow.functions.members import member_id_for_seq
 from memberflow.plans import channels as C
 from memberflow.plans import replay as R
 from memberflow.plans.reuse import Reuse
@@ -24,14 +25,16 @@ from memberflow.streaming.jobs import run_to_end, table_stream
 
 #: Buckets of emails, and as many of member ids.  A micro-batch rewrites whole buckets, so large stores need more of them.
 BUCKETS = 8
+#: The one error of a registration that depends on others.
+TAKEN = "EMAIL_TAKEN"
 
 
 class ChannelState:
     """The bucketed state below a folder.
 
-    ``registrations`` and ``lookups`` hold the requests received, ``ledger`` what came of them (email
-    buckets first, then id buckets), ``created`` the new members and ``members`` the member table.
-    ``stored_emails`` and ``stored_members`` are the table from before the first request.
+    ``registrations`` and ``lookups`` hold the requests received and what came of them, ``members`` the
+    member table as far as requests touched its buckets.  ``stored_emails`` and ``stored_members`` are the
+    table from before the first request.
     """
 
     def __init__(self, spark: SparkSession, root: str, store: DataFrame, codes: tuple[str, ...] = GOAL_CODES, buckets: int = BUCKETS):
@@ -39,23 +42,22 @@ class ChannelState:
         empty = C.Requests(*(spark.createDataFrame([], TABLE_SCHEMAS[n]) for n in (C.SIGNUPS, C.ONBOARDS, C.API, C.INTENTS)))
         registrations, lookups = C.parse_requests(empty, codes)
         judged = C.judge_registrations(registrations, R.stored_member_keys(store))
-        self.schemas = {"registrations": registrations.schema, "lookups": lookups.schema, "ledger": C.registration_ledger(judged).schema,
-                        "created": judged.schema, "members": MEMBER_STORE, "stored_members": MEMBER_STORE,
+        error = T.StructField("error_code", T.StringType())
+        self.schemas = {"registrations": judged.schema, "lookups": T.StructType([*lookups.drop("member_id_raw").schema, error]),
+                        "members": C.member_rows(judged).schema, "stored_members": MEMBER_STORE,
                         "stored_emails": T.StructType([T.StructField("email_norm", T.StringType())])}
         if not self.tables.parts("stored_members"):
-            emails = R.stored_member_keys(store).select("email_norm").distinct()
-            members = store.select(*MEMBER_COLUMNS)
-            self.tables.publish([*self._stage("stored_emails", emails, F.col("email_norm")), *self._stage("stored_members", members, F.col("id")),
-                                 *self._stage("members", members, F.col("id"))])
+            self.tables.publish([*self._stage("stored_emails", R.stored_member_keys(store).select("email_norm"), F.col("email_norm")),
+                                 *self._stage("stored_members", store.select(*MEMBER_COLUMNS), F.col("id"))])
 
     # -- buckets -----------------------------------------------------------
 
     def _bucket(self, key: Column) -> Column:
         return F.pmod(F.xxhash64(key), F.lit(self.buckets)).cast("int")
 
-    def _email_key(self) -> Column:
+    def _email_key(self, error: str) -> Column:
         """An invalid registration competes with none and goes to any bucket."""
-        return F.when(F.col("field_error").isNull(), F.col("email_norm")).otherwise(F.col("seq").cast("string"))
+        return F.when(F.coalesce(F.col(error), F.lit(TAKEN)) == TAKEN, F.col("email_norm")).otherwise(F.col("seq").cast("string"))
 
     def _member_key(self) -> Column:
         return F.coalesce(F.col("member_id_canon"), F.col("seq").cast("string"))
@@ -63,8 +65,8 @@ class ChannelState:
     def _buckets_of(self, rows: DataFrame, key: Column) -> set[int]:
         return {r.part for r in rows.select(self._bucket(key).alias("part")).distinct().collect()}
 
-    def _stage(self, name: str, rows: DataFrame, key: Column, shift: int = 0) -> list[Staged]:
-        return self.tables.stage_parts(name, rows.withColumn("part", self._bucket(key) + shift))
+    def _stage(self, name: str, rows: DataFrame, key: Column) -> list[Staged]:
+        return self.tables.stage_parts(name, rows.withColumn("part", self._bucket(key)))
 
     def _stage_read(self, name: str, rows: DataFrame, key: Column) -> tuple[list[Staged], DataFrame]:
         """Rows written to their buckets, and read back for the steps that follow."""
@@ -79,44 +81,47 @@ class ChannelState:
     def apply(self, requests: C.Requests) -> None:
         """Add requests and bring everything that they affect up to date.  Requests that are known change nothing.
 
-        Each step is written before the next one reads it.
+        Whole requests are dealt to tasks once, by ``seq``; only keys travel to judge them.
         """
         with Reuse() as reuse:
             registrations, lookups = map(reuse, C.parse_requests(requests, self.codes, reuse))
-            emails = self._buckets_of(registrations, self._email_key())
-            staged, registrations = self._stage_read("registrations", self._with_known("registrations", registrations, emails), self._email_key())
-            _, judged = self._stage_read("judged", C.judge_registrations(registrations, self.read("stored_emails", emails))
-                                         .join(registrations.select("seq", self._email_key().alias("_key")), "seq"), F.col("_key"))
+            lookups = lookups.drop("member_id_raw")
+            emails = self._buckets_of(registrations, self._email_key("field_error"))
+            known = self.read("registrations", emails).withColumn("field_error", F.when(F.col("error_code") != TAKEN, F.col("error_code")))
+            registrations = self._with_known("registrations", registrations.withColumn("was_member", F.lit(False)), emails,
+                                             known.withColumn("was_member", F.col("error_code").isNull()))
+            judged = C.judge_registrations(registrations, self.read("stored_emails", emails), ["was_member"])
+            new_registrations, judged = self._stage_read("registrations", judged, self._email_key("error_code"))
 
             # Members that appear or disappear, and those that new requests name
-            now = judged.filter(F.col("error_code").isNull()).drop("_key")
-            before = C.accepted(self.read("ledger", emails), "register").select("seq", "member_id")
-            appear = now.join(before.select("seq"), "seq", "left_anti")
-            vanish = before.join(now.select("seq"), "seq", "left_anti")
-            ids = (self._buckets_of(lookups, self._member_key()) | self._buckets_of(appear, F.col("member_id"))
-                   | self._buckets_of(vanish, F.col("member_id")))
-            created = self.read("created", ids).join(vanish.select("seq"), "seq", "left_anti").unionByName(appear)
-            new_created, created = self._stage_read("created", created, F.col("member_id"))
+            appear = C.member_rows(judged.filter("not was_member"))
+            vanish = judged.filter("was_member and error_code is not null").select(member_id_for_seq(F.col("seq")).alias("id"))
+            ids = self._buckets_of(lookups, self._member_key()) | self._buckets_of(appear.select("id").union(vanish), F.col("id"))
             stored = self.read("stored_members", ids)
-            C.refuse_reused_ids(C.registration_ledger(created), stored)
-
-            new_lookups, lookups = self._stage_read("lookups", self._with_known("lookups", lookups, ids), self._member_key())
-        targets = R.member_targets(R.stored_member_keys(stored)).unionByName(C.created_members(created))
-        with Reuse() as reuse:
-            looked_up = reuse(C.lookup_ledger(lookups, targets, reuse))
-            members = R.members_from_ledger(stored, C.registration_ledger(created).unionByName(looked_up))
+            C.refuse_stored_ids(appear.select("id", F.col("registered_seq").alias("seq")), stored)
+            created = self._created(ids, vanish).unionByName(appear)
+
+            targets = R.member_targets(R.stored_member_keys(stored)).unionByName(
+                created.select("id", "registered_seq", F.col("from_start").alias("stored_onboarded")))
+            lookups = self._with_known("lookups", lookups, ids, self.read("lookups", ids))
+            new_lookups, lookups = self._stage_read("lookups", C.judge_lookups(lookups, targets, reuse), self._member_key())
+            members = R.apply_onboardings(stored.unionByName(created, allowMissingColumns=True), C.onboarded_members(lookups),
+                                          ["registered_seq", "from_start"])
             new_members = self._stage("members", members, F.col("id"))
-            # The rows of both steps of an intent lie in the bucket of its email.
-            by_email = C.registration_ledger(judged).join(judged.select("seq", "_key"), "seq")
-            ledger = [*self._stage("ledger", by_email, F.col("_key")),
-                      *self._stage("ledger", looked_up, F.coalesce(F.col("member_id"), F.col("seq").cast("string")), self.buckets)]
-        self.tables.publish([*staged, *new_created, *new_lookups, *new_members, *ledger,
-                             *self._emptied("created", ids, new_created), *self._emptied("members", ids, new_members)])
-
-    def _with_known(self, name: str, new: DataFrame, parts: set[int]) -> DataFrame:
-        """The requests of some buckets, with new ones added."""
-        known = self.read(name, parts)
-        return known.unionByName(new.join(known.select("seq"), "seq", "left_anti"))
+        self.tables.publish([*new_registrations, *new_lookups, *new_members, *self._emptied("members", ids, new_members)])
+
+    def _with_known(self, name: str, new: DataFrame, parts: set[int], known: DataFrame) -> DataFrame:
+        """The requests ``known`` in some buckets, with new ones added."""
+        if parts.isdisjoint(self.tables.parts(name)):
+            return new
+        return known.select(*new.columns).unionByName(new.join(known.select("seq"), "seq", "left_anti"))
+
+    def _created(self, parts: set[int], vanish: DataFrame) -> DataFrame:
+        """The members that earlier requests made, as they were before any request named them, without those that ``vanish``."""
+        since = lambda name: F.when(F.col("from_start"), F.col(name))
+        made = self.read("members", parts).filter("registered_seq is not null").withColumns({
+            "status": F.coalesce(since("status"), F.lit("REGISTERED")), **{c: since(c) for c in ("goals", "date_of_birth", "onboarded_at")}})
+        return made if parts.isdisjoint(self.tables.parts("members")) else made.join(vanish, "id", "left_anti")
 
     def _emptied(self, name: str, parts: set[int], staged: list[Staged]) -> list[Staged]:
         """Buckets that lost their last row, as when their only new member has vanished."""
@@ -125,14 +130,23 @@ class ChannelState:
 
     # -- results -----------------------------------------------------------
 
+    def _ledger(self) -> DataFrame:
+        """What came of each request, in the columns that the results need."""
+        lookups = self.read("lookups")
+        columns = ["seq", "source", "command", "member_id", "error_code", "next_error", "ts", "email_norm", "goals"]
+        return C.registration_ledger(self.read("registrations")).select(*columns).unionByName(lookups.select(
+            "seq", "source", F.col("route").alias("command"), F.col("member_id_canon").alias("member_id"), "error_code",
+            R.null_of("string").alias("next_error"), "ts", R.null_of("string").alias("email_norm"), F.col("goals_clean").alias("goals")))
+
     def outcomes(self) -> DataFrame:
-        return C.request_outcomes(self.read("ledger"))
+        return C.request_outcomes(self._ledger())
 
     def events(self) -> DataFrame:
-        return R.events_from_ledger(self.read("ledger"))
+        return R.events_from_ledger(self._ledger())
 
     def members(self) -> DataFrame:
-        return self.read("members")
+        untouched = self.tables.parts("stored_members").keys() - self.tables.parts("members").keys()
+        return self.read("members").select(*MEMBER_COLUMNS).unionByName(self.read("stored_members", untouched))
 
     def quarantine(self) -> DataFrame:
         """The requests that could not be read, with the reason."""

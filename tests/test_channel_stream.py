@@ -61,3 +61,11 @@ def test_stream_equals_the_service_after_a_stop(spark, small, tmp_path):
         out = stream_all_channels(spark, f"{tmp_path}/in", f"{tmp_path}/work", buckets=4)
     want, _ = all_channels(*([r.asDict() for r in read_table(spark, small, n).collect()] for n in (*TABLES, "member_store")))
     assert {r.seq: (r.source, r.member_id, r.error_code) for r in out.collect()} == want
+
+
+def test_each_request_is_written_once(spark, small, tmp_path):
+    """One row holds a request and what came of it, so a micro-batch writes no more rows than it has requests."""
+    state = ChannelState(spark, str(tmp_path), read_table(spark, small, "member_store"), buckets=2)
+    state.apply(C.read_requests(spark, small))
+    written = [spark.read.parquet(str(table)) for table in tmp_path.iterdir()]
+    assert sum(rows.count() for rows in written if "seq" in rows.columns) == state.outcomes().count() > 0
