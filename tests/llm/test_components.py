@@ -17,3 +17,15 @@ def test_a_chain_gets_its_smallest_node(spark):
     links = [(i, i + 1) for i in range(1, 20)] + [(40, 30), (30, 40), (40, 35)]
     got = connected(spark.createDataFrame(links, "a long, b long"))
     assert dict(map(tuple, got.collect())) == {**dict.fromkeys(range(1, 21), 1), 30: 30, 35: 30, 40: 30}
+
+
+def test_few_links_are_written_in_one_file(spark):
+    """Also where Spark does not join small shuffle partitions."""
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        got = connected(spark.createDataFrame([(i, i + 1) for i in range(1, 40)], "a long, b long"))
+        assert len(got.inputFiles()) == 1 and got.where("root = 1").count() == 40
+    finally:
+        spark.conf.set(key, before)

@@ -1,12 +1,14 @@
 """Held-out accuracy of the classifiers on the document tables, and exact search against brute force."""
 
 import random
+import tracemalloc
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from memberflow.llm import queries
 from memberflow.llm.code_search import nearest_codes
-from memberflow.llm.language_id import fit_languages, identify_languages
+from memberflow.llm.language_id import DIMENSIONS, fit_languages, identify_languages, ngram_counts
 from memberflow.llm.toxicity import fit_toxicity, score_toxicity
 
 
@@ -25,6 +27,19 @@ def test_a_language_with_one_repeated_text_is_learnt(spark):
     assert {(x.doc_id % 2, x.lang_pred) for x in identify_languages(docs, model).collect()} == {(0, "de"), (1, "en")}
 
 
+def test_counting_takes_little_more_than_the_counts():
+    """Of 512 made-up texts, 4,000 bytes each."""
+    data, offsets = np.random.default_rng(1).integers(97, 123, 512 * 4000).astype(np.uint8), np.arange(513) * 4000
+    tracemalloc.start()
+    try:
+        (_, counts), = ngram_counts(data, offsets)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert counts.shape == (512, DIMENSIONS) and (counts.sum(axis=1) == 4000 + 3999 + 3998).all()
+    assert peak < 2 * counts.nbytes
+
+
 def test_held_out_toxicity(spark, data_root):
     tables = f"{data_root}/sf0.1"
     found = queries.document_toxicity(spark, tables).where("held_out").join(spark.read.parquet(f"{tables}/labels.parquet"), "doc_id")

@@ -1,13 +1,16 @@
 """Token files: ids equal the tokenizer's own, and the files give them back."""
 
 import os
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from memberflow.llm.token_files import read_token_digests, read_token_ids, write_token_table
+from memberflow.llm.hashing import text_blocks
+from memberflow.llm.token_files import WordEncoder, read_token_digests, read_token_ids, write_token_table
 
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
 pytestmark = pytest.mark.skipif(not os.path.isfile(TOKENIZER), reason="no tokenizer file")
@@ -41,3 +44,18 @@ def test_odd_tables(spark, tmp_path):
     write_token_table(spark.createDataFrame(rows, schema), str(tmp_path / "odd"), TOKENIZER, 2)
     assert [(r.doc_id, r.start, r.n_tokens) for r in read_token_digests(spark, str(tmp_path / "odd")).orderBy("start").collect()] == [
         (None, 0, 1), (None, 1, 2), (1, 3, 3), (1, 6, 3)]
+
+
+def test_known_words_take_little_memory():
+    """A worker keeps them for its later tasks: tens of bytes for each of 200,000 made-up words, not hundreds."""
+    encoder, n = WordEncoder(TOKENIZER), 200_000
+    texts = pa.array([" ".join(f"w{i:x}" for i in range(k, k + 1000)) for k in range(0, n, 1000)])
+    encoder.encode(np.frombuffer(b"w0", np.uint8), np.array([0, 2]))  # what all encoders share
+    tracemalloc.start()
+    try:
+        for _, _, data, offsets in text_blocks(texts, 100_000):
+            encoder.encode(data, offsets)
+        kept = tracemalloc.get_traced_memory()[0]
+    finally:
+        tracemalloc.stop()
+    assert encoder.count == n and kept < 80 * n
